@@ -252,3 +252,59 @@ def sector_ticker_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def allocation_comparison(spark: SparkSession, folder: str) -> DataFrame:
     x = Inputs(spark, folder)
     return W.allocation_comparison(x.weights, x.raw.rebalances)
+
+
+# ------------------------------------------------------------------ evaluation
+
+def _evaluation():
+    from quantweave.operators import evaluation as E
+
+    return E
+
+
+def training_window_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    E = _evaluation()
+    return E.training_window_assignment(Inputs(spark, folder).prices, E.rebalance_calendar(spark))
+
+
+def historical_prior(spark: SparkSession, folder: str) -> DataFrame:
+    E = _evaluation()
+    x = Inputs(spark, folder)
+    return E.historical_prior(x.returns, x.positions, E.rebalance_calendar(spark))
+
+
+def rebalance_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return _evaluation().rebalance_turnover(Inputs(spark, folder).rebalances)
+
+
+def transaction_cost_summary(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    return _evaluation().transaction_cost_summary(x.rebalances, x.settings)
+
+
+def weights_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    return _evaluation().weights_in_force(x.rebalances, x.calendar)
+
+
+def net_of_cost_equity_curves(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    return _evaluation().net_of_cost_equity_curves(x.rebalances, x.weights, x.settings, x.returns_ffill, x.calendar, BENCHMARK)
+
+
+def year_strategy_table(spark: SparkSession, folder: str) -> DataFrame:
+    return _evaluation().year_strategy_table(net_of_cost_equity_curves(spark, folder))
+
+
+def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    E = _evaluation()
+    curves = E.net_of_cost_equity_curves(x.rebalances, x.weights, x.settings, x.returns_ffill, x.calendar, BENCHMARK)
+    return E.strategy_comparison(curves, x.settings)
+
+
+def confidence_blend(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    dates = x.rebalances.select(F.col("rebalance_date").alias("D")).distinct()
+    views = S.views_known_at(x.raw.analyst_views, dates, "D")
+    return _evaluation().confidence_blend(x.rebalances, x.settings, views)
