@@ -308,3 +308,29 @@ def confidence_blend(spark: SparkSession, folder: str) -> DataFrame:
     dates = x.rebalances.select(F.col("rebalance_date").alias("D")).distinct()
     views = S.views_known_at(x.raw.analyst_views, dates, "D")
     return _evaluation().confidence_blend(x.rebalances, x.settings, views)
+
+
+# ------------------------------------------------------------------ moments
+
+def _moments(x: Inputs):
+    from quantweave.operators import moments as M
+
+    sums = M.pair_sums(x.complete_returns)
+    return M, M.covariance_from_sums(sums), M.member_means(sums)
+
+
+def covariance_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    M, cov, _ = _moments(Inputs(spark, folder))
+    return cov
+
+
+def ex_ante_portfolio_score(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    M, cov, mu = _moments(x)
+    return M.ex_ante_portfolio_score(x.weights, cov, mu, x.settings)
+
+
+def risk_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    x = Inputs(spark, folder)
+    M, cov, _ = _moments(x)
+    return M.risk_contribution(x.weights, cov)
