@@ -212,3 +212,73 @@ def calendar_year_returns(returns: DataFrame, keys=("ticker",), ret_col="ret") -
     return r.groupBy(*keys, F.year("date").alias("year")).agg(
         (F.product(1 + F.col(ret_col)) - 1).alias("year_return")
     )
+
+
+def risk_report(returns: DataFrame, market: DataFrame, rf: DataFrame | None = None,
+                keys=("portfolio_id",), ret_col: str = "ret", default_rf: float = 0.04) -> DataFrame:
+    """Eleven-metric risk report per series against a market series.
+
+    `returns`: (*keys, date, ret_col); `market`: (date, ret) of the benchmark,
+    one row per date, so it is broadcast; `rf`: optional (*keys, rf) table.
+    One window stage per series (running growth, running peak, exact tail
+    quantiles) feeds one aggregation, so the series are shuffled once.
+    Ratios and tail values are rounded to 4 decimals, percentages to 2.
+    """
+    keys = list(keys)
+    m = market.filter(F.col("ret").isNotNull()).select("date", F.col("ret").alias("_m"))
+    mean_m = m.agg(F.avg("_m").alias("_mean_m"))
+    r = returns.filter(F.col(ret_col).isNotNull()).select(*keys, "date", F.col(ret_col).alias("_r"))
+    if rf is not None:
+        r = r.join(rf.select(*keys, F.col("rf").alias("_rf")), keys, "left")
+        r = r.withColumn("_rf", F.coalesce("_rf", F.lit(default_rf)))
+    else:
+        r = r.withColumn("_rf", F.lit(default_rf))
+    r = r.join(F.broadcast(m), "date", "left")
+    run = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    r = (
+        r.withColumn("_v", F.product(1 + F.col("_r")).over(run))
+        .withColumn("_dd", (F.col("_v") - F.max("_v").over(run)) / F.max("_v").over(run))
+        .withColumn("_q", F.percentile("_r", F.array(F.lit(0.05), F.lit(0.01))).over(whole))
+    )
+    e = F.col("_r") - F.col("_rf") / TRADING_DAYS
+    a = F.when(F.col("_m").isNotNull(), F.col("_r") - F.col("_m"))
+    rm = F.when(F.col("_m").isNotNull(), F.col("_r"))
+    agg = r.groupBy(*keys).agg(
+        *sharpe_sortino_aggs(F.col("_r"), F.col("_rf")),
+        *information_ratio_aggs(a),
+        F.count(a).alias("_n_common"),
+        F.covar_samp(rm, F.col("_m")).alias("_cov"),
+        F.var_pop(F.when(F.col("_r").isNotNull(), F.col("_m"))).alias("_var_m"),
+        F.avg("_r").alias("_mean_r"),
+        F.first("_rf").alias("_rf"),
+        F.first(F.col("_q")[0]).alias("_q05"),
+        F.first(F.col("_q")[1]).alias("_q01"),
+        F.avg(F.when(F.col("_r") <= F.col("_q")[0], F.col("_r"))).alias("_tail"),
+        F.min("_dd").alias("_mdd"),
+        F.product(1 + F.col("_r")).alias("_growth"),
+        F.stddev_pop("_r").alias("_std"),
+    )
+    agg = with_scalars(agg, mean_m)
+    beta = F.when((F.col("_n_common") < 2) | (F.col("_var_m") < ZERO_STD), F.lit(1.0)).otherwise(
+        F.col("_cov") / F.col("_var_m")
+    )
+    agg = agg.withColumn("_beta", beta)
+    alpha = TRADING_DAYS * F.col("_mean_r") - (
+        F.col("_rf") + F.col("_beta") * (TRADING_DAYS * F.col("_mean_m") - F.col("_rf"))
+    )
+    cvar = F.when(F.col("_tail").isNull(), -F.col("_q05")).otherwise(-F.col("_tail"))
+    return agg.select(
+        *keys,
+        F.round("sharpe", 4).alias("sharpe"),
+        F.round("sortino", 4).alias("sortino"),
+        F.round("info_ratio", 4).alias("info_ratio"),
+        F.round("_beta", 4).alias("beta"),
+        F.round(alpha, 4).alias("alpha"),
+        F.round(-F.col("_q05") * 100, 4).alias("var_95_pct"),
+        F.round(-F.col("_q01") * 100, 4).alias("var_99_pct"),
+        F.round(cvar * 100, 4).alias("cvar_95_pct"),
+        F.round(F.col("_mdd") * 100, 2).alias("max_drawdown_pct"),
+        F.round((F.col("_growth") - 1) * 100, 2).alias("total_return_pct"),
+        F.round(F.col("_std") * SQRT_DAYS * 100, 2).alias("annual_vol_pct"),
+    )

@@ -334,3 +334,11 @@ def risk_contribution(spark: SparkSession, folder: str) -> DataFrame:
     x = Inputs(spark, folder)
     M, cov, _ = _moments(x)
     return M.risk_contribution(x.weights, cov)
+
+
+def risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk report of every portfolio held at its current weights, against MKX."""
+    x = Inputs(spark, folder)
+    port = W.weighted_portfolio_returns(x.weights, x.returns)
+    market = x.returns.filter(F.col("ticker") == BENCHMARK).select("date", "ret")
+    return K.risk_report(port, market, x.settings.select("portfolio_id", "rf"), ret_col="port_ret")
