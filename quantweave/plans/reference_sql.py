@@ -55,13 +55,18 @@ def sql_for(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_parse(d)[1]}\n)" for d in deps)
-    # The query's own text may start with WITH; fold its CTEs into ours.
-    stripped = re.sub(r"^\s*WITH\s+", "", body, count=1, flags=re.IGNORECASE)
-    if stripped is not body and stripped != body:
-        return f"WITH {ctes},\n{stripped}"
+    # The query's own text may start with WITH (RECURSIVE); fold its CTEs into ours.
+    m = re.match(r"\s*WITH\s+(RECURSIVE\s+)?", body, flags=re.IGNORECASE)
+    if m:
+        head = "WITH RECURSIVE" if m.group(1) else "WITH"
+        return f"{head} {ctes},\n{body[m.end():]}"
     return f"WITH {ctes}\n{body}"
 
 
 def reference_sql() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
-    return {name: sql_for(name) for name in _files()}
+    """Every query that has reference SQL, by name.
+
+    Files whose name starts with an underscore are shared building blocks
+    (such as the rebalance calendar), not queries of their own.
+    """
+    return {name: sql_for(name) for name in _files() if not name.startswith("_")}
