@@ -342,3 +342,75 @@ def risk_report(spark: SparkSession, folder: str) -> DataFrame:
     port = W.weighted_portfolio_returns(x.weights, x.returns)
     market = x.returns.filter(F.col("ticker") == BENCHMARK).select("date", "ret")
     return K.risk_report(port, market, x.settings.select("portfolio_id", "rf"), ret_col="port_ret")
+
+
+# ------------------------------------------------------------------ views and priors
+
+def _views():
+    from quantweave.operators import views as V
+
+    return V
+
+
+def view_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid desk view shrunk towards its ticker's five-year mean return."""
+    x = Inputs(spark, folder)
+    return _views().view_shrinkage(x.raw.analyst_views, x.returns, x.calendar)
+
+
+def cap_weighted_prior(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Index return split over each portfolio's members by market-cap share."""
+    x = Inputs(spark, folder)
+    lo, hi = x.price_bounds
+    V = _views()
+    idx = V.index_return(x.prices, _date(start) or lo, _date(end) or hi, BENCHMARK)
+    return V.cap_weighted_prior(x.positions, S.market_cap_resolution(x.positions, x.master), idx)
+
+
+def signals_from_views(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Buy/hold/sell per ticker from its five-year price trend and the desks' current view."""
+    x = Inputs(spark, folder)
+    d = _date(as_of) or x.price_bounds[1]
+    window = SC.lookback(x.prices, d + dt.timedelta(days=1))
+    trend = I.trend_snapshot(window, d)
+    return _views().signals(trend, S.current_views(x.raw.analyst_views, d))
+
+
+# ------------------------------------------------------------------ forecast inputs
+
+def _forecast():
+    from quantweave.operators import forecast as Fc
+
+    return Fc
+
+
+def chronological_split(spark: SparkSession, folder: str, horizon: int = 60, gap: int | None = None) -> DataFrame:
+    """Train / gap / test role of every labelled feature row, in time order."""
+    s = _forecast().chronological_split(Inputs(spark, folder).features, horizon, gap)
+    return s.select("ticker", "date", "row_number", "role")
+
+
+def expanding_cv_folds(spark: SparkSession, folder: str, horizon: int = 5, k: int = 5) -> DataFrame:
+    """Expanding-window cross-validation folds over each ticker's labelled rows."""
+    f = _forecast().expanding_cv_folds(Inputs(spark, folder).features, horizon, k)
+    return f.select("ticker", "fold", "date", "role")
+
+
+def feature_standardisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Features imputed and scaled with each ticker's training-row statistics."""
+    Fc = _forecast()
+    return Fc.feature_standardisation(Fc.chronological_split(Inputs(spark, folder).features))
+
+
+def linear_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-sample fit of a per-ticker linear 60-row return forecast."""
+    Fc = _forecast()
+    return Fc.linear_forecast_metrics(Fc.chronological_split(Inputs(spark, folder).features))
+
+
+def factor_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-factor OLS of every ticker's daily returns on Market, SMB and HML."""
+    from quantweave.operators import factors as Fa
+
+    x = Inputs(spark, folder)
+    return Fa.factor_regression(x.returns, R.factor_returns(x.returns, x.raw.factor_defs))

@@ -46,6 +46,12 @@ class Inputs:
     def returns_ffill(self) -> DataFrame:
         return self.return_panel.select("ticker", "date", F.col("ret_ffill").alias("ret"))
 
+    @cached_property
+    def features(self) -> DataFrame:
+        from quantweave.operators.indicators import technical_features
+
+        return technical_features(self.prices)
+
     @cached_property
     def price_bounds(self):
         """(first, last) date of the clean price table, as Python dates.
