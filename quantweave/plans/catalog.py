@@ -414,3 +414,65 @@ def factor_regression(spark: SparkSession, folder: str) -> DataFrame:
 
     x = Inputs(spark, folder)
     return Fa.factor_regression(x.returns, R.factor_returns(x.returns, x.raw.factor_defs))
+
+
+# ------------------------------------------------------------------ allocation
+
+def _allocation_inputs(x: Inputs):
+    """Covariance rows and (portfolio_id, ticker, mu, weight) per member."""
+    from quantweave.operators import moments as M
+
+    sums = M.pair_sums(x.complete_returns)
+    cov = M.covariance_from_sums(sums)
+    members = x.weights.select("portfolio_id", "ticker", "weight").join(M.member_means(sums), ["portfolio_id", "ticker"])
+    return cov, members
+
+
+def _allocation():
+    from quantweave.operators import allocation as A
+
+    return A
+
+
+def max_sharpe_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximum-Sharpe weights per portfolio under its bounds and volatility cap."""
+    x = Inputs(spark, folder)
+    cov, members = _allocation_inputs(x)
+    return _allocation().max_sharpe_allocation(cov, members, x.settings_for(x.settings.select("portfolio_id")))
+
+
+def volatility_cap_sweep(spark: SparkSession, folder: str, caps=None) -> DataFrame:
+    """Maximum-Sharpe result of every portfolio under each cap of a grid."""
+    A = _allocation()
+    x = Inputs(spark, folder)
+    cov, members = _allocation_inputs(x)
+    settings = x.settings_for(members.select("portfolio_id").distinct())
+    return A.volatility_cap_sweep(cov, members, settings, caps or A.DEFAULT_CAPS)
+
+
+def efficient_frontier(spark: SparkSession, folder: str, n_points: int = 50) -> DataFrame:
+    """Minimum-volatility portfolios at evenly spaced target returns."""
+    x = Inputs(spark, folder)
+    cov, members = _allocation_inputs(x)
+    settings = x.settings_for(members.select("portfolio_id").distinct())
+    return _allocation().efficient_frontier(cov, members, settings, n_points)
+
+
+def best_frontier_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest-Sharpe frontier point of each portfolio, with its weights."""
+    return _allocation().best_frontier_point(efficient_frontier(spark, folder))
+
+
+def risk_parity_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-risk-contribution weights of each portfolio's members."""
+    cov, _ = _allocation_inputs(Inputs(spark, folder))
+    return _allocation().risk_parity_allocation(cov)
+
+
+def black_litterman_posterior(spark: SparkSession, folder: str) -> DataFrame:
+    """Posterior expected returns from cap-weighted priors and the desks' current views."""
+    x = Inputs(spark, folder)
+    cov, _ = _allocation_inputs(x)
+    priors = cap_weighted_prior(spark, folder)
+    views = S.current_views(x.raw.analyst_views, x.price_bounds[1])
+    return _allocation().black_litterman_posterior(cov, priors, views)
