@@ -558,17 +558,10 @@ def return_forecast(spark: SparkSession, folder: str, horizon: int = 60) -> Data
     return out
 
 
-def investor_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Model-based annual return view and confidence per walk-forward window and ticker.
-
-    Features, labels and the split restart inside every window (prices from
-    the window's training range only), so no view sees past its rebalance
-    date.  Short histories fall back to the window's historical prior.
-    """
+def _window_views(spark: SparkSession, x: Inputs, windows: DataFrame) -> DataFrame:
+    """Linear-model views per (window_id, ticker) from each window's own training prices."""
     from quantweave.operators import evaluation as E
 
-    x = Inputs(spark, folder)
-    windows = E.rebalance_calendar(spark)
     keys = ["window_id", "ticker"]
     wp = E.training_window_assignment(x.prices, windows)
     feats = I.technical_features(wp, keys)
@@ -585,6 +578,18 @@ def investor_views(spark: SparkSession, folder: str) -> DataFrame:
     return views.join(windows.select("window_id", "rebalance_date"), "window_id")
 
 
+def investor_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Model-based annual return view and confidence per walk-forward window and ticker.
+
+    Features, labels and the split restart inside every window (prices from
+    the window's training range only), so no view sees past its rebalance
+    date.  Short histories fall back to the window's historical prior.
+    """
+    from quantweave.operators import evaluation as E
+
+    return _window_views(spark, Inputs(spark, folder), E.rebalance_calendar(spark))
+
+
 def trading_signals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Buy/sell signals from a five-year lookback: price trend and a model-based annual view."""
     x = Inputs(spark, folder)
@@ -643,3 +648,153 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, ho
         "colsample_bytree double, min_child_weight int, mean_mse double, best boolean, "
         "refit_rows long, refit_trees int",
     )
+
+
+# ------------------------------------------------------------------ pipelines
+
+def _backtest():
+    from quantweave.operators import backtest as B
+
+    return B
+
+
+def _strategy_settings(x: Inputs, default_cap: float = 0.25) -> DataFrame:
+    p = x.raw.portfolios
+    return p.select(
+        "portfolio_id",
+        F.coalesce("risk_free_rate", F.lit(S.DEFAULT_RISK_FREE_RATE)).alias("rf"),
+        F.coalesce("min_weight", F.lit(S.DEFAULT_MIN_WEIGHT)).alias("lo"),
+        F.coalesce("max_weight", F.lit(S.DEFAULT_MAX_WEIGHT)).alias("hi"),
+        F.coalesce("max_volatility", F.lit(default_cap)).alias("max_vol"),
+        F.coalesce("slippage", F.lit(S.DEFAULT_SLIPPAGE)).alias("slippage"),
+    )
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01", end="2025-01-01",
+                          train_months: int = 36, step_months: int = 3) -> DataFrame:
+    """Quarterly walk-forward backtest per portfolio, net of costs, as percentage gain by date.
+
+    Every window: mean-variance weights from the window's history ('mv'),
+    Black-Litterman weights from historical priors and model views, blended
+    with 'mv' by the views' confidence ('ml_mv').  Both pay turnover costs at
+    each rebalance; 'original' (current weights) and 'market' (MKX) pay none.
+    """
+    from quantweave.operators import evaluation as E
+
+    B = _backtest()
+    x = Inputs(spark, folder)
+    windows = E.rebalance_calendar(spark, start, end, train_months, step_months)
+    sums = B.window_moments(x.complete_returns, windows)
+    cov, mu = B.moments_to_problem(sums, ["portfolio_id", "window_id"])
+    views = _window_views(spark, x, windows).select("window_id", "ticker", "view", "confidence")
+    members = (
+        mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
+        .join(views, ["window_id", "ticker"], "left")
+        .withColumn("prior", F.col("mu"))
+    )
+    settings = _strategy_settings(x)
+    solved = B.solve_strategies(cov, members, settings.drop("slippage"))
+    history = solved.filter(F.col("strategy").isin("mv", "ml_mv")).join(
+        windows.select("window_id", "rebalance_date"), "window_id"
+    ).select("portfolio_id", "strategy", "rebalance_date", "ticker", "weight")
+    curves = E.net_of_cost_equity_curves(history, x.weights, settings, x.returns_ffill, x.calendar, BENCHMARK)
+    last = F.lit(str(end)).cast("date")
+    return curves.filter(F.col("date") <= last).select(
+        "portfolio_id", "strategy", "date", "value", ((F.col("value") - 1) * 100).alias("gain_pct"))
+
+
+def _range_problem(x: Inputs, start, end):
+    """Covariance rows and member means over complete dates in [start, end)."""
+    from quantweave.operators import moments as M
+
+    cc = x.complete_returns.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    sums = M.pair_sums(cc)
+    return M.covariance_from_sums(sums), M.member_means(sums)
+
+
+def _range_views(x: Inputs, start, end) -> DataFrame:
+    """Linear-model views per ticker from prices in [start, end)."""
+    p = x.prices.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    feats = I.technical_features(p)
+    split = _forecast().chronological_split(feats, 60)
+    r = x.returns.filter(F.col("ret").isNotNull() & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    prior = p.select("ticker").distinct().join(
+        r.groupBy("ticker").agg((F.avg("ret") * 252).alias("_m")), "ticker", "left"
+    ).select("ticker", F.coalesce(clip(F.col("_m"), -0.30, 0.30), F.lit(0.08)).alias("prior"))
+    return _models().linear_views(split, _newest_complete(feats), prior, ["ticker"])
+
+
+def _cap_prior_over(x: Inputs, start, end) -> DataFrame:
+    V = _views()
+    idx = V.index_return(x.prices, start, end - dt.timedelta(days=1), BENCHMARK)
+    return V.cap_weighted_prior(x.positions, S.market_cap_resolution(x.positions, x.master), idx)
+
+
+def _fit_on_range(x: Inputs, start, end, blend: bool):
+    """MV and Black-Litterman weights of every portfolio fitted on [start, end)."""
+    cov, mu = _range_problem(x, start, end)
+    views = _range_views(x, start, end).select("ticker", "view", "confidence")
+    prior = _cap_prior_over(x, start, end).select("portfolio_id", "ticker", "prior")
+    members = (
+        mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
+        .join(prior, ["portfolio_id", "ticker"], "left")
+        .withColumn("prior", F.coalesce("prior", "mu"))
+        .join(views, "ticker", "left")
+        .withColumn("window_id", F.lit(0))
+    )
+    cov = cov.withColumn("window_id", F.lit(0))
+    return _backtest().solve_strategies(cov, members, _strategy_settings(x).drop("slippage"), blend)
+
+
+def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27", train_end="2020-11-27",
+                       test_end="2025-11-27") -> DataFrame:
+    """Fit once on [train_start, train_end), hold the weights over [train_end, test_end).
+
+    Strategies: 'ml_mv' (Black-Litterman from cap-weighted priors and model
+    views), 'mv', 'original' (current weights) and 'market'.  Reported per
+    strategy: Sharpe and Sortino at the portfolio's risk-free rate,
+    information ratio against the market, and final percentage gain.
+    """
+    x = Inputs(spark, folder)
+    a, b, c = _date(train_start), _date(train_end), _date(test_end)
+    solved = _fit_on_range(x, a, b, blend=False)
+    weights = solved.withColumn(
+        "strategy", F.when(F.col("strategy") == "bl", "ml_mv").otherwise(F.col("strategy"))
+    ).select("portfolio_id", "strategy", "ticker", "weight")
+    fitted = weights.select("portfolio_id").distinct()
+    weights = weights.unionByName(
+        x.weights.join(fitted, "portfolio_id").select("portfolio_id", F.lit("original").alias("strategy"), "ticker", "weight")
+    ).unionByName(
+        fitted.select("portfolio_id", F.lit("market").alias("strategy"), F.lit(BENCHMARK).alias("ticker"),
+                      F.lit(1.0).alias("weight"))
+    )
+    test = x.returns_ffill.filter((F.col("date") >= F.lit(b)) & (F.col("date") < F.lit(c)))
+    daily = _backtest().fixed_weight_returns(weights, test)
+    market = test.filter(F.col("ticker") == BENCHMARK).select("date", F.col("ret").alias("_m"))
+    settings = _strategy_settings(x).select("portfolio_id", "rf")
+    d = daily.join(F.broadcast(market), "date", "left").join(settings, "portfolio_id", "left")
+    d = d.withColumn("rf", F.coalesce("rf", F.lit(0.04)))
+    active = F.when(F.col("_m").isNotNull(), F.col("ret") - F.col("_m"))
+    out = d.groupBy("portfolio_id", "strategy").agg(
+        F.count("*").alias("n_days"),
+        *K.sharpe_sortino_aggs(F.col("ret"), F.col("rf")),
+        *K.information_ratio_aggs(active),
+        ((F.product(1 + F.col("ret")) - 1) * 100).alias("final_gain_pct"),
+    )
+    return out.select("portfolio_id", "strategy", "n_days", "sharpe", "sortino", "info_ratio", "final_gain_pct")
+
+
+def live_allocation_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """As-of report per portfolio and member: current, mean-variance and Black-Litterman weights
+    fitted on the five years before `as_of`, with each member's trading signal."""
+    x = Inputs(spark, folder)
+    d = _date(as_of) or (x.price_bounds[1] + dt.timedelta(days=1))
+    start = d - dt.timedelta(days=SC.LOOKBACK_DAYS)
+    solved = _fit_on_range(x, start, d, blend=False)
+    wide = solved.groupBy("portfolio_id", "ticker").pivot("strategy", ["mv", "bl"]).agg(
+        F.first("weight").alias("w"), F.first("status").alias("status"))
+    wide = wide.select("portfolio_id", "ticker", F.col("mv_w").alias("mv"), F.col("bl_w").alias("bl"),
+                       F.col("mv_status"), F.col("bl_status"))
+    cur = x.weights.select("portfolio_id", "ticker", F.col("weight").alias("current"))
+    sig = trading_signals(spark, folder, d).select("ticker", "action", "forecast_pct", F.col("confidence").alias("signal_confidence"))
+    return cur.join(wide, ["portfolio_id", "ticker"], "left").join(sig, "ticker", "left")
