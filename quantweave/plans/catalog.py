@@ -629,7 +629,7 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, ho
         p = Mo.tree_predictions(rows, "gradient_boosting", fold_ids, **Mo.mllib_params(c))
         return p.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         mses = list(pool.map(score, cands))
     best = int(np.nanargmin([m if m is not None else np.inf for m in mses]))
     full = Mo._assemble(Mo.labelled_rows_for_refit(x.features, _labels(x.prices, horizon)))
@@ -798,3 +798,39 @@ def live_allocation_report(spark: SparkSession, folder: str, as_of=None) -> Data
     cur = x.weights.select("portfolio_id", "ticker", F.col("weight").alias("current"))
     sig = trading_signals(spark, folder, d).select("ticker", "action", "forecast_pct", F.col("confidence").alias("signal_confidence"))
     return cur.join(wide, ["portfolio_id", "ticker"], "left").join(sig, "ticker", "left")
+
+
+# ------------------------------------------------------------------ stream and tables
+
+def quote_stream_upsert(spark: SparkSession, folder: str, table_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Consume the quote feed of `folder` as a stream into a clean price table; return the table.
+
+    Without `table_dir` the table and its stream checkpoint go to a new
+    folder under the session's shared checkpoint folder.
+    """
+    import uuid
+
+    from quantweave.session import checkpoint_dir
+    from quantweave.streaming import quotes as QS
+
+    base = table_dir or f"{checkpoint_dir(spark).rstrip('/')}/quote-stream-{uuid.uuid4().hex}"
+    # A file stream reads a folder or a glob; the character class makes the
+    # raw table's single file a glob that matches exactly that file.
+    source = f"{folder.rstrip('/')}/quote[s].parquet"
+    return QS.run_quote_stream(spark, source, f"{base}/table", f"{base}/checkpoint",
+                               max_files_per_trigger).select("ticker", "date", "price", "close", "adj_close", "volume", "as_of")
+
+
+def publish_reference_tables(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write the clean price table (by year), the quarantine, the security master and current positions.
+
+    Every table is a deterministic function of the raw tables and is
+    overwritten whole, so a rerun, or a rerun after a stop, leaves the same
+    tables.
+    """
+    x = Inputs(spark, folder)
+    out = out_dir.rstrip("/")
+    Q.write_price_tables(x.raw.quotes, f"{out}/daily_prices", f"{out}/quote_quarantine")
+    x.master.orderBy("ticker").write.mode("overwrite").parquet(f"{out}/security_master")
+    x.positions.orderBy("portfolio_id", "ticker").write.mode("overwrite").parquet(f"{out}/current_positions")
