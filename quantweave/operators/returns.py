@@ -75,20 +75,34 @@ def daily_returns_ffill(prices: DataFrame, calendar: DataFrame | None = None) ->
 def complete_case_returns(returns: DataFrame, members: DataFrame) -> DataFrame:
     """Member returns on the dates where every member of the portfolio has one.
 
-    `members` is (portfolio_id, ticker).  The member count rides along as a
-    window total over the (small) member table, and a date is complete when
-    its count of non-null member returns equals it.
+    `members` is (portfolio_id, ticker).  A series has a row for every
+    calendar date between its first and last price, so a portfolio's
+    complete dates are the calendar dates between the latest first and the
+    earliest last non-null return of its members, minus the (few) dates on
+    which some member's return is null.  The dates are enumerated from
+    trading-day indexes, the null dates removed with an anti join, and only
+    then are member returns fetched by (ticker, date): no member's whole
+    history is joined and filtered afterwards.
     """
-    m = members.select("portfolio_id", "ticker").withColumn(
-        "n_members", F.count("*").over(Window.partitionBy("portfolio_id"))
-    )
-    j = m.join(returns.filter(F.col("ret").isNotNull()).select("ticker", "date", "ret"), "ticker")
-    w = Window.partitionBy("portfolio_id", "date")
-    return (
-        j.withColumn("n_have", F.count("*").over(w))
-        .filter(F.col("n_have") == F.col("n_members"))
-        .select("portfolio_id", "date", "ticker", "ret")
+    m = members.select("portfolio_id", "ticker")
+    r = returns.select("ticker", "date", "ret")
+    have = r.filter(F.col("ret").isNotNull())
+    cal = have.select("date").distinct()
+    cal = cal.withColumn("day_index", F.row_number().over(Window.orderBy("date")))
+    span = have.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    ps = m.join(span, "ticker", "left").groupBy("portfolio_id").agg(
+        F.max("_first").alias("_lo"), F.min("_last").alias("_hi"),
+        F.count("*").alias("_n"), F.count("_first").alias("_n_have"),
+    ).filter((F.col("_n") == F.col("_n_have")) & (F.col("_lo") <= F.col("_hi")))
+    bc = F.broadcast(cal)
+    ps = (
+        ps.join(bc.select(F.col("date").alias("_lo"), F.col("day_index").alias("_lo_i")), "_lo")
+        .join(bc.select(F.col("date").alias("_hi"), F.col("day_index").alias("_hi_i")), "_hi")
     )
+    dates = ps.select("portfolio_id", F.explode(F.sequence("_lo_i", "_hi_i")).alias("day_index")).join(bc, "day_index")
+    bad = m.join(r.filter(F.col("ret").isNull()).select("ticker", "date"), "ticker").select("portfolio_id", "date")
+    complete = dates.select("portfolio_id", "date").join(bad, ["portfolio_id", "date"], "left_anti")
+    return complete.join(m, "portfolio_id").join(have, ["ticker", "date"]).select("portfolio_id", "date", "ticker", "ret")
 
 
 def cumulative_growth(returns: DataFrame, keys=("ticker",), ret_col: str = "ret") -> DataFrame:

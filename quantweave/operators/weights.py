@@ -44,19 +44,17 @@ def clipped_weights(rebalances: DataFrame, settings: DataFrame) -> DataFrame:
 def weighted_portfolio_returns(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """sum(weight * ret) per (portfolio, date) on dates where every member has a return.
 
-    Returns are joined by ticker; the member count is carried from the weight
-    table so the completeness check is a single grouped count.
+    Those are the portfolio's complete-case dates, so the member returns come
+    from `complete_case_returns` and are weighted by an equi-join on
+    (portfolio, ticker).
     """
-    w = weights.select("portfolio_id", "ticker", "weight").withColumn(
-        "n_members", F.count("*").over(Window.partitionBy("portfolio_id"))
-    )
-    r = returns.filter(F.col("ret").isNotNull()).select("ticker", "date", "ret")
-    g = w.join(r, "ticker").groupBy("portfolio_id", "date").agg(
-        F.sum(F.col("weight") * F.col("ret")).alias("port_ret"),
-        F.count("*").alias("n"),
-        F.first("n_members").alias("n_members"),
+    from quantweave.operators.returns import complete_case_returns
+
+    w = weights.select("portfolio_id", "ticker", "weight")
+    cc = complete_case_returns(returns, w)
+    return cc.join(w, ["portfolio_id", "ticker"]).groupBy("portfolio_id", "date").agg(
+        F.sum(F.col("weight") * F.col("ret")).alias("port_ret")
     )
-    return g.filter(F.col("n") == F.col("n_members")).select("portfolio_id", "date", "port_ret")
 
 
 def equal_weight_basket_returns(complete: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Derived inputs shared by the jobs of one run.
 
-`Inputs` builds each derived table at most once per job (as a lazy
-DataFrame), so a job that needs prices in three places plans one scan and
-lets Spark reuse the exchange.
+`Inputs` builds each derived table at most once per job.  The clean price
+table, the trading calendar and the return panel feed many branches of one
+plan (calendars, spans, joins back), so they are materialised with a
+reliable checkpoint in the session's shared checkpoint folder: the raw
+quote feed, the largest table, is then scanned and reduced once per job
+instead of once per branch, and the lineage that an executor loss would
+replay stops at the checkpoint.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantweave.io import Tables
+from quantweave.session import checkpoint_dir
 from quantweave.operators import returns as R
 from quantweave.operators import weights as W
 from quantweave.sources import quotes as Q
@@ -25,18 +30,23 @@ class Inputs:
         self.folder = folder
         self.raw = Tables(spark, folder)
 
+    def materialise(self, df: DataFrame) -> DataFrame:
+        """Write `df` to the shared checkpoint folder and continue from the written copy."""
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     # ---- prices and returns
     @cached_property
     def prices(self) -> DataFrame:
-        return Q.daily_prices(self.raw.quotes)
+        return self.materialise(Q.daily_prices(self.raw.quotes))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return R.trading_calendar(self.prices)
+        return self.materialise(R.trading_calendar(self.prices))
 
     @cached_property
     def return_panel(self) -> DataFrame:
-        return R.return_panel(self.prices, self.calendar)
+        return self.materialise(R.return_panel(self.prices, self.calendar))
 
     @cached_property
     def returns(self) -> DataFrame:
