@@ -58,10 +58,18 @@ def rsi_col(keys, price="price", n: int = RSI_WINDOW) -> Column:
     return F.when(_full(keys, n) & (loss > 0), 100 - 100 / (1 + gain / loss)).alias("rsi")
 
 
+def bollinger_stats(df: DataFrame, keys, price="price", n: int = BOLLINGER_WINDOW) -> DataFrame:
+    """Append the n-row mean, sample std and row count once, for the band columns to share."""
+    w = _last(keys, n)
+    return (df.withColumn("_bb_m", F.avg(price).over(w))
+              .withColumn("_bb_s", F.stddev_samp(price).over(w))
+              .withColumn("_bb_n", F.count(F.lit(1)).over(w)))
+
+
 def bollinger_cols(keys, price="price", n: int = BOLLINGER_WINDOW, k: float = BOLLINGER_WIDTH) -> list[Column]:
-    m = F.avg(price).over(_last(keys, n))
-    s = F.stddev_samp(price).over(_last(keys, n))
-    full = _full(keys, n)
+    """Band columns from the statistics appended by `bollinger_stats`."""
+    m, s = F.col("_bb_m"), F.col("_bb_s")
+    full = F.col("_bb_n") == n
     upper = m + k * s
     lower = m - k * s
     # Flat prices give coinciding bands; guard against the rounding residue of a
@@ -93,7 +101,7 @@ def rsi_14(prices: DataFrame, keys=("ticker",)) -> DataFrame:
 
 def bollinger_bands(prices: DataFrame, keys=("ticker",)) -> DataFrame:
     keys = list(keys)
-    return prices.select(*keys, "date", *bollinger_cols(keys))
+    return bollinger_stats(prices.select(*keys, "date", "price"), keys).select(*keys, "date", *bollinger_cols(keys))
 
 
 def momentum(prices: DataFrame, keys=("ticker",)) -> DataFrame:
@@ -160,20 +168,27 @@ def ema_macd(prices: DataFrame, keys=("ticker",)) -> DataFrame:
 
 
 def technical_features(prices: DataFrame, keys=("ticker",)) -> DataFrame:
-    """The seventeen-column feature table, with `complete` when none is NULL."""
+    """The seventeen-column feature table, with `complete` when none is NULL.
+
+    The exponential averages run first, on the narrow (keys, date, price)
+    rows, so only three columns cross into Python and back; the grouped
+    pass leaves the rows clustered by the keys, so the window features that
+    follow reuse that partitioning without another shuffle.
+    """
     keys = list(keys)
-    p = _with_row_return(prices.select(*keys, "date", "price"), keys)
-    native = p.select(
+    e = with_ema_macd(prices.select(*keys, "date", "price"), keys)
+    p = bollinger_stats(_with_row_return(e, keys), keys)
+    full = p.select(
         *keys,
         "date",
         "price",
         *moving_average_cols(keys),
         rsi_col(keys),
+        "macd", "macd_signal", "macd_hist",
         *bollinger_cols(keys),
         *momentum_cols(keys),
         *_volatility_from_r(keys),
     )
-    full = with_ema_macd(native, keys)
     complete = F.lit(True)
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()

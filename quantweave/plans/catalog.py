@@ -564,7 +564,7 @@ def _window_views(spark: SparkSession, x: Inputs, windows: DataFrame) -> DataFra
 
     keys = ["window_id", "ticker"]
     wp = E.training_window_assignment(x.prices, windows)
-    feats = I.technical_features(wp, keys)
+    feats = x.materialise(I.technical_features(wp, keys))
     split = _forecast().chronological_split(feats, 60, keys=keys)
     w = F.broadcast(windows.select("window_id", "train_start", "rebalance_date"))
     r = x.returns.filter(F.col("ret").isNotNull()).join(
@@ -595,7 +595,7 @@ def trading_signals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     x = Inputs(spark, folder)
     d = _date(as_of) or (x.price_bounds[1] + dt.timedelta(days=1))
     look = SC.lookback(x.prices, d)
-    feats = I.technical_features(look)
+    feats = x.materialise(I.technical_features(look))
     split = _forecast().chronological_split(feats, 60)
     start = d - dt.timedelta(days=SC.LOOKBACK_DAYS)
     r = x.returns.filter(F.col("ret").isNotNull() & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(d)))
@@ -715,7 +715,7 @@ def _range_problem(x: Inputs, start, end):
 def _range_views(x: Inputs, start, end) -> DataFrame:
     """Linear-model views per ticker from prices in [start, end)."""
     p = x.prices.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    feats = I.technical_features(p)
+    feats = x.materialise(I.technical_features(p))
     split = _forecast().chronological_split(feats, 60)
     r = x.returns.filter(F.col("ret").isNotNull() & (F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
     prior = p.select("ticker").distinct().join(

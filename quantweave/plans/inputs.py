@@ -60,7 +60,7 @@ class Inputs:
     def features(self) -> DataFrame:
         from quantweave.operators.indicators import technical_features
 
-        return technical_features(self.prices)
+        return self.materialise(technical_features(self.prices))
 
     @cached_property
     def price_bounds(self):
