@@ -55,3 +55,16 @@ def utc_date(ts) -> Column:
 def safe_div(num, den) -> Column:
     """Division that yields NULL for a zero or NULL divisor."""
     return F.try_divide(_col(num), _col(den))
+
+
+def spread_groups(df, keys):
+    """Hash-partition `df` by `keys` into the session's shuffle-partition count.
+
+    Grouped pandas functions are CPU-bound per group while their input is
+    often small in bytes; adaptive execution would coalesce such a shuffle
+    into a few partitions and run the groups nearly serially.  An explicit
+    partition count is kept as given, and the following grouping by the same
+    keys needs no further shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

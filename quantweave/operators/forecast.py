@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantweave.functions.columns import spread_groups
 from quantweave.operators.indicators import FEATURE_COLUMNS, forward_label
 
 VIEW_HORIZON = 60
@@ -157,6 +158,7 @@ def _linear_metrics(pdf: pd.DataFrame) -> pd.DataFrame:
 def linear_forecast_metrics(split: DataFrame) -> DataFrame:
     """Per-ticker linear 60-row forecast: train on 'train' rows, score 'test' rows."""
     cols = ["ticker", "role", "label", *FEATURE_COLUMNS]
-    return split.filter(F.col("role").isin("train", "test")).select(*cols).groupBy("ticker").applyInPandas(
+    rows = spread_groups(split.filter(F.col("role").isin("train", "test")).select(*cols), ["ticker"])
+    return rows.groupBy("ticker").applyInPandas(
         _linear_metrics, _LINEAR_SCHEMA
     )

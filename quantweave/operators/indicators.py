@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quantweave.functions.columns import spread_groups
 MA_WINDOWS = (5, 10, 20, 50)
 MOMENTUM_WINDOWS = (5, 10, 20)
 VOLATILITY_WINDOWS = (10, 20)
@@ -158,7 +159,7 @@ def with_ema_macd(df: DataFrame, keys=("ticker",), price: str = "price") -> Data
         pdf = pdf.assign(ema_12=fast, ema_26=slow, macd=macd, macd_signal=signal, macd_hist=macd - signal)
         return pdf[names]
 
-    return df.groupBy(*keys).applyInPandas(add, out_schema)
+    return spread_groups(df, keys).groupBy(*keys).applyInPandas(add, out_schema)
 
 
 def ema_macd(prices: DataFrame, keys=("ticker",)) -> DataFrame:

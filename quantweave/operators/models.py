@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quantweave.functions.columns import clip
+from quantweave.functions.columns import clip, spread_groups
 from quantweave.operators.forecast import CONFIDENCE_FLOOR, MIN_TRAIN_ROWS, fit_linear
 from quantweave.operators.indicators import FEATURE_COLUMNS
 
@@ -81,7 +81,7 @@ def linear_predictions(rows: DataFrame) -> DataFrame:
     `rows`: ticker, group (fold or window), date, role, label, the features.
     """
     cols = ["ticker", "group", "date", "role", "label", *FEATURE_COLUMNS]
-    return rows.select(*cols).groupBy("ticker", "group").applyInPandas(_linear_group, _PRED)
+    return spread_groups(rows.select(*cols), ["ticker", "group"]).groupBy("ticker", "group").applyInPandas(_linear_group, _PRED)
 
 
 def tree_predictions(rows: DataFrame, model: str, groups, **params) -> DataFrame:
@@ -252,7 +252,7 @@ def linear_views(split: DataFrame, newest: DataFrame, prior: DataFrame, keys, ho
         row.update({"n_labelled": n_lab, "n_train": len(train), "r2": r2, "prediction": pred})
         return pd.DataFrame([row])
 
-    fits = both.groupBy(*keys).applyInPandas(fit, schema)
+    fits = spread_groups(both, keys).groupBy(*keys).applyInPandas(fit, schema)
     j = prior.join(fits, keys, "left")
     conf = F.when(F.col("prediction").isNull(), F.lit(CONFIDENCE_FLOOR)).otherwise(
         F.coalesce(F.least(F.greatest(F.col("r2"), F.lit(CONFIDENCE_FLOOR)), F.lit(1.0)), F.lit(CONFIDENCE_FLOOR))
