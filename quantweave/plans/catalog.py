@@ -612,7 +612,8 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, ho
     """Random search over boosted-tree settings with expanding time folds; refit the best.
 
     Candidates are a seeded sample of the 1,728-setting grid; each is scored
-    by mean squared error over the folds (pooled fits per fold), and the
+    by its mean over folds of the test mean squared error (one pooled fit per
+    fold, all candidate-fold fits running as concurrent Spark jobs), and the
     best is refitted on every labelled row.  One row per candidate, the
     chosen one flagged, with the refit's training-row count.
     """
@@ -625,17 +626,30 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, ho
     fold_ids = [r[0] for r in rows.select("group").distinct().collect()]
     cands = Mo.sample_candidates(n_iter)
 
-    def score(c):
-        p = Mo.tree_predictions(rows, "gradient_boosting", fold_ids, **Mo.mllib_params(c))
-        return p.agg(F.avg((F.col("label") - F.col("prediction")) ** 2)).first()[0]
+    data = Mo._assemble(rows).persist()
 
+    def fold_sse(job):
+        c, g = job
+        part = data.filter(F.col("group") == g)
+        model = Mo.tree_estimator("gradient_boosting", **Mo.mllib_params(c)).fit(part.filter(F.col("role") == "train"))
+        err = model.transform(part.filter(F.col("role") != "train")).select(
+            F.sum((F.col("label") - F.col("prediction")) ** 2).alias("sse"), F.count("*").alias("n")).first()
+        return err["sse"] or 0.0, err["n"] or 0
+
+    # Every (candidate, fold) fit is an independent Spark job; run them concurrently.
+    jobs = [(c, g) for c in cands for g in fold_ids]
     with ThreadPoolExecutor(max_workers=8) as pool:
-        mses = list(pool.map(score, cands))
+        results = list(pool.map(fold_sse, jobs))
+    mses = []
+    for i in range(len(cands)):
+        chunk = [sse / n for sse, n in results[i * len(fold_ids):(i + 1) * len(fold_ids)] if n]
+        mses.append(sum(chunk) / len(chunk) if chunk else None)
+    data.unpersist()
     best = int(np.nanargmin([m if m is not None else np.inf for m in mses]))
     full = Mo._assemble(Mo.labelled_rows_for_refit(x.features, _labels(x.prices, horizon)))
     refit = Mo.tree_estimator("gradient_boosting", **Mo.mllib_params(cands[best])).fit(full)
     n_rows = full.count()
-    data = [
+    table = [
         (i + 1, c["n_estimators"], c["max_depth"], float(c["learning_rate"]), float(c["subsample"]),
          float(c["colsample_bytree"]), c["min_child_weight"], float(m) if m is not None else None,
          i == best, n_rows if i == best else None, int(refit.getNumTrees) if i == best else None)
@@ -643,7 +657,7 @@ def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, ho
     ]
     rows.unpersist()
     return spark.createDataFrame(
-        data,
+        table,
         "candidate int, n_estimators int, max_depth int, learning_rate double, subsample double, "
         "colsample_bytree double, min_child_weight int, mean_mse double, best boolean, "
         "refit_rows long, refit_trees int",
