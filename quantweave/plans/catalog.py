@@ -684,6 +684,26 @@ def _strategy_settings(x: Inputs, default_cap: float = 0.25) -> DataFrame:
     )
 
 
+def walk_forward_weights(spark: SparkSession, x: Inputs, windows: DataFrame) -> DataFrame:
+    """Target weights of 'mv' and 'ml_mv' at every rebalance of every portfolio.
+
+    Each window's weights use only prices up to its rebalance date.
+    """
+    B = _backtest()
+    sums = B.window_moments(x.complete_returns, windows)
+    cov, mu = B.moments_to_problem(sums, ["portfolio_id", "window_id"])
+    views = _window_views(spark, x, windows).select("window_id", "ticker", "view", "confidence")
+    members = (
+        mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
+        .join(views, ["window_id", "ticker"], "left")
+        .withColumn("prior", F.col("mu"))
+    )
+    solved = B.solve_strategies(cov, members, _strategy_settings(x).drop("slippage"))
+    return solved.filter(F.col("strategy").isin("mv", "ml_mv")).join(
+        windows.select("window_id", "rebalance_date"), "window_id"
+    ).select("portfolio_id", "strategy", "rebalance_date", "ticker", "weight")
+
+
 def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01", end="2025-01-01",
                           train_months: int = 36, step_months: int = 3) -> DataFrame:
     """Quarterly walk-forward backtest per portfolio, net of costs, as percentage gain by date.
@@ -695,22 +715,10 @@ def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01",
     """
     from quantweave.operators import evaluation as E
 
-    B = _backtest()
     x = Inputs(spark, folder)
     windows = E.rebalance_calendar(spark, start, end, train_months, step_months)
-    sums = B.window_moments(x.complete_returns, windows)
-    cov, mu = B.moments_to_problem(sums, ["portfolio_id", "window_id"])
-    views = _window_views(spark, x, windows).select("window_id", "ticker", "view", "confidence")
-    members = (
-        mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
-        .join(views, ["window_id", "ticker"], "left")
-        .withColumn("prior", F.col("mu"))
-    )
+    history = walk_forward_weights(spark, x, windows)
     settings = _strategy_settings(x)
-    solved = B.solve_strategies(cov, members, settings.drop("slippage"))
-    history = solved.filter(F.col("strategy").isin("mv", "ml_mv")).join(
-        windows.select("window_id", "rebalance_date"), "window_id"
-    ).select("portfolio_id", "strategy", "rebalance_date", "ticker", "weight")
     curves = E.net_of_cost_equity_curves(history, x.weights, settings, x.returns_ffill, x.calendar, BENCHMARK)
     last = F.lit(str(end)).cast("date")
     return curves.filter(F.col("date") <= last).select(
