@@ -67,9 +67,8 @@ def historical_prior(returns: DataFrame, members: DataFrame, windows: DataFrame,
         w, (F.col("date") >= F.col("train_start")) & (F.col("date") <= F.col("rebalance_date"))
     )
     stats = r.groupBy("window_id", "ticker").agg((F.avg("ret") * 252).alias("mean_ret"))
-    # Window ids are 1..n (n = number of rebalances, a scalar), expanded per member.
-    n = windows.count()
-    grid = members.select("portfolio_id", "ticker", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("window_id"))
+    # One row per (member, window): the window table has one row per rebalance, so it is broadcast.
+    grid = members.select("portfolio_id", "ticker").crossJoin(F.broadcast(windows.select("window_id")))
     return grid.join(stats, ["window_id", "ticker"], "left").select(
         "portfolio_id", "window_id", "ticker", F.coalesce("mean_ret", F.lit(default)).alias("prior")
     )

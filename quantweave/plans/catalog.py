@@ -847,12 +847,13 @@ def quote_stream_upsert(spark: SparkSession, folder: str, table_dir: str | None
 def publish_reference_tables(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Write the clean price table (by year), the quarantine, the security master and current positions.
 
-    Every table is a deterministic function of the raw tables and is
-    overwritten whole, so a rerun, or a rerun after a stop, leaves the same
-    tables.
+    Every table is a deterministic function of the raw tables, written as a
+    new complete version (`sources.quotes.publish`), so a rerun, or a rerun
+    after a stop, leaves the same visible tables; read them with
+    `sources.quotes.read_published`.
     """
     x = Inputs(spark, folder)
     out = out_dir.rstrip("/")
     Q.write_price_tables(x.raw.quotes, f"{out}/daily_prices", f"{out}/quote_quarantine")
-    x.master.orderBy("ticker").write.mode("overwrite").parquet(f"{out}/security_master")
-    x.positions.orderBy("portfolio_id", "ticker").write.mode("overwrite").parquet(f"{out}/current_positions")
+    Q.publish(x.master.orderBy("ticker"), f"{out}/security_master")
+    Q.publish(x.positions.orderBy("portfolio_id", "ticker"), f"{out}/current_positions")

@@ -91,22 +91,56 @@ def daily_prices(quotes: DataFrame) -> DataFrame:
 def write_price_tables(quotes: DataFrame, prices_path: str, quarantine_path: str) -> None:
     """Write the clean price table (partitioned by year) and the quarantine.
 
-    Both writes overwrite their target, and the content is a deterministic
-    function of the input, so a rerun or a rerun after a failure leaves the
-    same tables.
+    Both are deterministic functions of the input and are written with
+    `publish`, so a rerun, or a rerun after a stop, leaves the same visible
+    tables and deletes nothing.
     """
-    (
-        daily_prices(quotes)
-        .withColumn("year", F.year("date"))
-        .repartition("year")
-        .sortWithinPartitions("ticker", "date")
-        .write.mode("overwrite")
-        .partitionBy("year")
-        .parquet(prices_path)
+    prices = daily_prices(quotes).withColumn("year", F.year("date"))
+    publish(prices.repartition("year").sortWithinPartitions("ticker", "date"), prices_path, partition_by=["year"])
+    publish(quote_quarantine(quotes), quarantine_path)
+
+
+def publish(df: DataFrame, path: str, partition_by=None) -> str:
+    """Write `df` as a new version folder under `path`; return the version's path.
+
+    Versions are named by write time and a random token.  A version is
+    complete once Spark writes its `_SUCCESS` marker; readers take the newest
+    complete one (`latest_version`).  Nothing existing is overwritten.
+    """
+    import time
+    import uuid
+
+    target = f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    return target
+
+
+def latest_version(spark, path: str) -> str | None:
+    """Path of the newest complete version written by `publish` under `path`."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(p)
+        if st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
-    quote_quarantine(quotes).write.mode("overwrite").parquet(quarantine_path)
+    return f"{path.rstrip('/')}/{names[-1]}" if names else None
+
+
+def read_published(spark, path: str) -> DataFrame:
+    """The newest complete version of a table written by `publish`."""
+    v = latest_version(spark, path)
+    if v is None:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(v)
 
 
 def read_price_table(spark, prices_path: str) -> DataFrame:
     """Read a price table written by `write_price_tables`."""
-    return spark.read.parquet(prices_path).select(*PRICE_COLUMNS)
+    return read_published(spark, prices_path).select(*PRICE_COLUMNS)

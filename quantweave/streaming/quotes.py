@@ -10,11 +10,13 @@ trade_date):
   same years: the merge keeps, per bar, the larger of the stored row and the
   new one, so late rows of any age are accepted and replays change nothing;
 * only the years a batch touches are rewritten, each as a new version
-  folder named by the batch id; a version becomes visible when its write
-  completes (its `_SUCCESS` marker).
+  folder named by the batch id and a token of the attempt; a version becomes
+  visible when its write completes (its `_SUCCESS` marker).
 
-A batch re-run after a failure rebuilds its versions from the versions
-before it, so the result does not depend on batch boundaries, repeats or
+Nothing is overwritten or deleted.  A batch re-run after a failure writes a
+new attempt built from the versions of earlier batches, identical to any
+completed attempt of the same batch, and readers take one completed attempt
+per batch; so the result does not depend on batch boundaries, repeats or
 restarts.  No watermark is used: the state is the table itself, so no row
 is ever dropped for lateness.
 
@@ -26,6 +28,8 @@ Superseded versions are left for the operator's retention policy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +45,26 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _committed_versions(spark: SparkSession, year_dir: str) -> list[int]:
-    """Batch ids of the completed versions under one year folder."""
-    fs, p, jvm = _fs(spark, year_dir)
+def _completed(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """batch id -> path of one completed attempt, for children named '<prefix><id>-<token>'."""
+    fs, p, jvm = _fs(spark, folder)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        if not name.startswith(prefix) or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            continue
+        bid = int(name[len(prefix):].split("-", 1)[0])
+        path = f"{folder}/{name}"
+        if bid not in out or path < out[bid]:
+            out[bid] = path
+    return out
+
+
+def _committed_versions(spark: SparkSession, year_dir: str) -> dict[int, str]:
+    """Completed versions under one year folder, by batch id."""
+    return _completed(spark, year_dir, "v=")
 
 
 def _years(spark: SparkSession, bars_dir: str) -> list[int]:
@@ -66,9 +79,9 @@ def read_bars(spark: SparkSession, table_dir: str, before: int | None = None) ->
     bars_dir = f"{table_dir}/bars"
     paths = []
     for y in _years(spark, bars_dir):
-        vs = [v for v in _committed_versions(spark, f"{bars_dir}/year={y}") if before is None or v < before]
+        vs = {b: p for b, p in _committed_versions(spark, f"{bars_dir}/year={y}").items() if before is None or b < before}
         if vs:
-            paths.append(f"{bars_dir}/year={y}/v={vs[-1]}")
+            paths.append(vs[max(vs)])
     if not paths:
         return None
     return spark.read.schema(_BAR_SCHEMA).parquet(*paths)
@@ -84,29 +97,36 @@ def read_price_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/quarantine").drop("batch_id")
+    """Quarantined rows: one completed attempt per batch."""
+    paths = list(_completed(spark, f"{table_dir}/quarantine", "batch=").values())
+    if not paths:
+        return spark.createDataFrame([], "ticker string, trade_date date, as_of timestamp, close double, "
+                                         "adj_close double, source string, reason string")
+    return spark.read.parquet(*paths)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch of raw quotes into the bar table and the quarantine."""
     spark = batch.sparkSession
+    token = uuid.uuid4().hex
     batch = batch.persist()
     try:
-        quote_quarantine(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
+        quote_quarantine(batch).write.mode("errorifexists").parquet(
+            f"{table_dir}/quarantine/batch={batch_id:012d}-{token}")
         new = current_bars(valid_quotes(batch)).withColumn("_year", F.year("trade_date")).persist()
         try:
             # The touched years: a handful of values, bounded by the feed's span.
             years = [r[0] for r in new.select("_year").distinct().collect()]
             for y in years:
                 year_dir = f"{table_dir}/bars/year={y}"
-                base_versions = [v for v in _committed_versions(spark, year_dir) if v < batch_id]
+                base = {b: p for b, p in _committed_versions(spark, year_dir).items() if b < batch_id}
                 rows = new.filter(F.col("_year") == y).select(*BAR_COLUMNS)
-                if base_versions:
-                    old = spark.read.schema(_BAR_SCHEMA).parquet(f"{year_dir}/v={base_versions[-1]}")
+                if base:
+                    old = spark.read.schema(_BAR_SCHEMA).parquet(base[max(base)])
                     rows = current_bars(old.unionByName(rows))
                 rows.select(*BAR_COLUMNS).sortWithinPartitions("ticker", "trade_date").write.mode(
-                    "overwrite"
-                ).parquet(f"{year_dir}/v={batch_id}")
+                    "errorifexists"
+                ).parquet(f"{year_dir}/v={batch_id:012d}-{token}")
         finally:
             new.unpersist()
     finally:

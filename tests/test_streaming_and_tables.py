@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quantweave.plans import catalog
+from quantweave.sources.quotes import read_published
 from quantweave.streaming import quotes as QS
 from tests.compare import assert_same_rows
 
@@ -59,11 +60,11 @@ def test_catalog_stream_query(spark, data_dir):
 def test_published_tables_are_stable_under_rerun(spark, data_dir):
     out = tempfile.mkdtemp(prefix="published-")
     catalog.publish_reference_tables(spark, str(data_dir / "sf0.001"), out)
-    first = spark.read.parquet(f"{out}/daily_prices").toPandas()
+    first = read_published(spark, f"{out}/daily_prices").toPandas()
     catalog.publish_reference_tables(spark, str(data_dir / "sf0.001"), out)
-    second = spark.read.parquet(f"{out}/daily_prices").toPandas()
+    second = read_published(spark, f"{out}/daily_prices").toPandas()
     assert_same_rows(second, first, name="rerun")
     want = catalog.daily_prices(spark, str(data_dir / "sf0.001")).toPandas()
     assert_same_rows(second.drop(columns=["year"]), want, name="published vs query")
-    assert spark.read.parquet(f"{out}/quote_quarantine").count() == catalog.quote_quarantine(
+    assert read_published(spark, f"{out}/quote_quarantine").count() == catalog.quote_quarantine(
         spark, str(data_dir / "sf0.001")).count()
