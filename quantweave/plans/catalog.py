@@ -857,3 +857,12 @@ def publish_reference_tables(spark: SparkSession, folder: str, out_dir: str) ->
     Q.write_price_tables(x.raw.quotes, f"{out}/daily_prices", f"{out}/quote_quarantine")
     Q.publish(x.master.orderBy("ticker"), f"{out}/security_master")
     Q.publish(x.positions.orderBy("portfolio_id", "ticker"), f"{out}/current_positions")
+
+
+def walk_forward_target_weights(spark: SparkSession, folder: str, start="2015-01-01", end="2025-01-01",
+                                train_months: int = 36, step_months: int = 3) -> DataFrame:
+    """Target weights of 'mv' and 'ml_mv' at every walk-forward rebalance of every portfolio."""
+    from quantweave.operators import evaluation as E
+
+    x = Inputs(spark, folder)
+    return walk_forward_weights(spark, x, E.rebalance_calendar(spark, start, end, train_months, step_months))
