@@ -844,7 +844,7 @@ def quote_stream_upsert(spark: SparkSession, folder: str, table_dir: str | None
                                max_files_per_trigger).select("ticker", "date", "price", "close", "adj_close", "volume", "as_of")
 
 
-def publish_reference_tables(spark: SparkSession, folder: str, out_dir: str) -> None:
+def publish_clean_tables(spark: SparkSession, folder: str, out_dir: str) -> None:
     """Write the clean price table (by year), the quarantine, the security master and current positions.
 
     Every table is a deterministic function of the raw tables, written as a

@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
-from quantweave.session import checkpoint_dir, get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from quantweave.session import checkpoint_dir, get_session
+
     s = get_session("local[8]", 8, app="quantweave-tests")
     checkpoint_dir(s)
     yield s

@@ -59,9 +59,9 @@ def test_catalog_stream_query(spark, data_dir):
 
 def test_published_tables_are_stable_under_rerun(spark, data_dir):
     out = tempfile.mkdtemp(prefix="published-")
-    catalog.publish_reference_tables(spark, str(data_dir / "sf0.001"), out)
+    catalog.publish_clean_tables(spark, str(data_dir / "sf0.001"), out)
     first = read_published(spark, f"{out}/daily_prices").toPandas()
-    catalog.publish_reference_tables(spark, str(data_dir / "sf0.001"), out)
+    catalog.publish_clean_tables(spark, str(data_dir / "sf0.001"), out)
     second = read_published(spark, f"{out}/daily_prices").toPandas()
     assert_same_rows(second, first, name="rerun")
     want = catalog.daily_prices(spark, str(data_dir / "sf0.001")).toPandas()
