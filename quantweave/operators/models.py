@@ -84,17 +84,31 @@ def linear_predictions(rows: DataFrame) -> DataFrame:
     return spread_groups(rows.select(*cols), ["ticker", "group"]).groupBy("ticker", "group").applyInPandas(_linear_group, _PRED)
 
 
-def tree_predictions(rows: DataFrame, model: str, groups, **params) -> DataFrame:
-    """Pooled tree model per group value: fit on all series' 'train' rows, score the rest."""
+def tree_predictions(rows: DataFrame, model: str, groups, **params) -> DataFrame | None:
+    """Pooled tree model per group value: fit on all series' 'train' rows, score the rest.
+
+    The per-group fits are independent Spark jobs and are submitted
+    concurrently, so small fits do not leave the cluster idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     data = _assemble(rows.select("ticker", "group", "date", "role", "label", *FEATURE_COLUMNS))
-    out = None
-    for g in groups:
+    groups = list(groups)
+    if not groups:
+        return None
+
+    def fit(g):
         part = data.filter(F.col("group") == g)
         fitted = tree_estimator(model, **params).fit(part.filter(F.col("role") == "train"))
-        pred = fitted.transform(part.filter(F.col("role") != "train")).select(
+        return fitted.transform(part.filter(F.col("role") != "train")).select(
             "ticker", "group", "date", "role", "label", "prediction"
         )
-        out = pred if out is None else out.unionByName(pred)
+
+    with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
+        preds = list(pool.map(fit, groups))
+    out = preds[0]
+    for p in preds[1:]:
+        out = out.unionByName(p)
     return out
 
 
@@ -188,10 +202,11 @@ def last_fold_importances(folds: DataFrame, features: DataFrame, labels: DataFra
     rows = _fold_rows(last.drop("_last"), features, labels)
     data = _assemble(rows)
     out = []
-    fitted = {
-        "random_forest": tree_estimator("random_forest").fit(data),
-        "gradient_boosting": tree_estimator("gradient_boosting").fit(data),
-    }
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rf, gb = pool.map(lambda m: tree_estimator(m).fit(data), ["random_forest", "gradient_boosting"])
+    fitted = {"random_forest": rf, "gradient_boosting": gb}
     fitted["xgboost"] = fitted["gradient_boosting"]
     for model, m in fitted.items():
         imp = m.featureImportances.toArray()
