@@ -40,14 +40,18 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster (`spark.checkpoint.dir`).
+    """The shared checkpoint folder of the cluster.
 
-    When the setting is unset, as in local tests, a fresh local folder is
-    created and registered; on a cluster the setting must point at shared
-    storage.
+    Taken from `spark.checkpoint.dir`, else from a folder already set on the
+    SparkContext.  Only when neither is set, as in local tests, is a fresh
+    local folder created and registered; on a cluster the setting must point
+    at shared storage.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            return current.get()
         d = tempfile.mkdtemp(prefix="quantweave-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
