@@ -143,3 +143,19 @@ def test_allocation_queries_keep_their_constraints(spark, data_dir):
         pts = fr[fr["portfolio_id"] == row["portfolio_id"]]
         assert row["sharpe"] == pytest.approx(pts["sharpe"].max())
         assert abs(sum(dict(row["weights"]).values()) - 1) < 1e-6
+
+
+def test_cap_sweep_agrees_with_the_single_cap_solve(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    ms = catalog.max_sharpe_allocation(spark, folder).toPandas().drop_duplicates("portfolio_id").set_index("portfolio_id")
+    caps = catalog.Inputs(spark, folder).settings.toPandas().set_index("portfolio_id")["max_vol"]
+    sweep = catalog.volatility_cap_sweep(spark, folder).toPandas()
+    checked = 0
+    for _, row in sweep.iterrows():
+        pid = row["portfolio_id"]
+        if pid in ms.index and abs(caps.get(pid, 0.225) - row["cap"]) < 1e-12:
+            assert row["status"] == ms.loc[pid, "status"]
+            assert row["sharpe"] == pytest.approx(ms.loc[pid, "sharpe"], abs=1e-7)
+            assert row["exp_vol"] == pytest.approx(ms.loc[pid, "exp_vol"], abs=1e-7)
+            checked += 1
+    assert checked > 0
