@@ -148,17 +148,19 @@ def model_fold_scores(folds: DataFrame, features: DataFrame, labels: DataFrame,
     scores = []
     if "linear" in models:
         scores.append(fold_metrics(linear_predictions(rows), ["ticker", "group"]).withColumn("model", F.lit("linear")))
-    if "random_forest" in models:
-        p = tree_predictions(rows, "random_forest", fold_ids)
-        if p is not None:
-            scores.append(fold_metrics(p, ["ticker", "group"]).withColumn("model", F.lit("random_forest")))
     boosted = [m for m in ("gradient_boosting", "xgboost") if m in models]
-    if boosted:
-        p = tree_predictions(rows, "gradient_boosting", fold_ids)
-        if p is not None:
-            s = fold_metrics(p, ["ticker", "group"])
-            for m in boosted:
-                scores.append(s.withColumn("model", F.lit(m)))
+    families = (["random_forest"] if "random_forest" in models else []) + (["gradient_boosting"] if boosted else [])
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The two tree families fit independently; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(families))) as pool:
+        preds = dict(zip(families, pool.map(lambda f: tree_predictions(rows, f, fold_ids), families)))
+    if preds.get("random_forest") is not None:
+        scores.append(fold_metrics(preds["random_forest"], ["ticker", "group"]).withColumn("model", F.lit("random_forest")))
+    if preds.get("gradient_boosting") is not None:
+        s = fold_metrics(preds["gradient_boosting"], ["ticker", "group"])
+        for m in boosted:
+            scores.append(s.withColumn("model", F.lit(m)))
     out = scores[0]
     for s in scores[1:]:
         out = out.unionByName(s)
