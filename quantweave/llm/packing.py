@@ -131,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, key: str
     kind = [to_arrow_type(docs.schema[0].dataType), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value)
+        encoder = WordEncoder.shared(definition.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             _, offsets = W.text_bytes(batch.column(1))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,10 @@ from quantweave.llm import words as W
 
 #: Characters whose lower case depends on what stands around them or has two characters.
 CONTEXT = re.compile("[Σİ]")
+#: Runs of letters, single digits and runs of other characters.
+RUNS = re.compile(r"[^\W\d_]+|[0-9]|(?:[^\w]|_)+")
+#: Distinct words that a worker process remembers, about 50 bytes each.
+MOST_WORDS = 3_000_000
 
 
 def printable_bytes() -> list[str]:
@@ -34,31 +40,43 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
         self.model, self.bytes, self.runs = self.tokenizer.model, printable_bytes(), {}
         self.keys = np.zeros(0, np.uint64)
         self.place = np.zeros(0, np.int64)
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    @classmethod
+    def shared(cls, definition: str) -> WordEncoder:
+        """The encoder of this process, with the words it has met in earlier tasks.
+
+        Spark ships these functions by value, so a global of this module would start anew
+        with every task; a module entry of its own lasts as long as the Python worker.
+        """
+        state = sys.modules.setdefault("quantweave_worker_state", ModuleType("quantweave_worker_state"))
+        kept = getattr(state, "encoder", None)
+        if kept is None or kept.definition != definition or len(kept.keys) > MOST_WORDS:
+            kept = state.encoder = cls(definition)
+        return kept
+
+    def run(self, run: str) -> list[int]:
+        ids = self.runs.get(run)
+        if ids is None:
+            plain = run if run.isascii() and run.isalpha() else "".join([self.bytes[b] for b in run.encode()])
+            ids = self.runs[run] = [t.id for t in self.model.tokenize(plain)]
+        return ids
+
     def word(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return self.run(word.lower())
         other = "".join(c for c in word if c > "\x7f") if not word.isascii() else ""
         if "'" in word or "<|" in word or (other and (not other.isalpha() or CONTEXT.search(other))):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         out: list[int] = []
-        for run in self.pieces(unicodedata.normalize("NFC", word).lower() if other else word.lower()):
-            ids = self.runs.get(run)
-            if ids is None:
-                ids = self.runs[run] = [t.id for t in self.model.tokenize("".join(self.bytes[b] for b in run.encode()))]
-            out += ids
+        for run in RUNS.findall(unicodedata.normalize("NFC", word).lower() if other else word.lower()):
+            out += self.run(run)
         return out
 
-    @staticmethod
-    def pieces(word: str) -> list[str]:
-        """Runs of letters, single digits and runs of other characters."""
-        if word.isalpha():
-            return [word]
-        return re.findall(r"[^\W\d_]+|[0-9]|(?:[^\w]|_)+", word)
-
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.runs) > 400_000:
             self.runs.clear()
