@@ -125,12 +125,14 @@ def fingerprints(texts: pa.Array) -> list[list[int]]:
 def learn(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> Examples:
     """Examples from rows (id long, text, label 0 or 1); rows with a null in any of them are left out.
 
-    Document frequencies cover every labelled row.  The vocabulary is the `terms` terms
+    Vocabulary, document frequencies and index come from a sample of about `examples` rows,
+    chosen by a hash of the id and each read whole.  The vocabulary is the `terms` terms
     that toxic texts hold most significantly more often than their share, and clean ones
-    no more often than they; the index
-    keeps a sample of about `examples` rows, chosen by a hash of the id.
+    no more often than they.
     """
     labelled = labelled.dropna()
+    known = max(labelled.count(), 1)
+    labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, examples / known)))
     total, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
     share = (toxic or 0) / max(total, 1)
 
@@ -160,8 +162,7 @@ def learn(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) ->
                 out = pa.table([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array([t.tolist() for t, _ in own], pa.list_(pa.int64())), pa.array([w.tolist() for _, w in own], pa.list_(pa.float64())), pa.array(prints, pa.list_(pa.int64()))], ["id", "label", "terms", "weights", "prints"])
                 yield from out.filter(pa.compute.greater(pa.compute.list_value_length(out["terms"]), 0)).combine_chunks().to_batches()
 
-    part = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, examples / max(total, 1)))
-    rows = labelled.where(part).select("id", "text", F.col("label").cast("int")).mapInArrow(describe, "id long, label int, terms array<long>, weights array<double>, prints array<long>").orderBy(F.xxhash64("id"), "id").limit(2 * examples).toPandas()
+    rows = labelled.select("id", "text", F.col("label").cast("int")).mapInArrow(describe, "id long, label int, terms array<long>, weights array<double>, prints array<long>").orderBy(F.xxhash64("id"), "id").limit(2 * examples).toPandas()
     return Examples(vocabulary, idf, rows["id"].to_numpy(np.int64), rows["label"].to_numpy(int), np.array(rows["prints"].tolist(), np.int64).reshape(-1, PRINTS), [(np.asarray(t, int), np.asarray(w, float)) for t, w in zip(rows["terms"], rows["weights"], strict=True)], share)
 
 
