@@ -23,7 +23,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that their nearest labelled neighbours call toxic."""
-    examples = toxicity.learn(toxicity.labelled_rows(docs.select("doc_id", "text"), read(spark, folder, "labels")))
+    examples = toxicity.learn_from_tables(docs, read(spark, folder, "labels"))
     return without(docs, toxicity.score_toxicity(docs, examples).where(F.col("score") >= toxicity.THRESHOLD))
 
 

@@ -122,17 +122,19 @@ def fingerprints(texts: pa.Array) -> list[list[int]]:
     return [turned[a:b].min(0).tolist() if b > a else [0] * PRINTS for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
-def learn(labelled: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> Examples:
-    """Examples from rows (id long, text, label 0 or 1); rows with a null in any of them are left out.
+def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> Examples:
+    """Examples from documents (id long, text) and labels (id long, label 0 or 1); nulls are left out.
 
-    Vocabulary, document frequencies and index come from a sample of about `examples` rows,
-    chosen by a hash of the id and each read whole.  The vocabulary is the `terms` terms
-    that toxic texts hold most significantly more often than their share, and clean ones
-    no more often than they.
+    Vocabulary, document frequencies and index come from a sample of about `examples`
+    labels, chosen by a hash of the id; their texts are read whole.  The vocabulary is the
+    `terms` terms that toxic texts hold most significantly more often than their share, and
+    clean ones hardly ever.
     """
-    labelled = labelled.dropna()
-    known = max(labelled.count(), 1)
-    labelled = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, examples / known)))
+    labels = labels.dropna().dropDuplicates(["id"])
+    part = int((1 << 20) * min(1.0, examples / max(labels.count(), 1)))
+    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < part).limit(2 * examples)
+    # The sample's size is bounded, so the texts meet it where they are read.
+    labelled = docs.dropna().join(F.broadcast(chosen), "id").select("id", "text", "label")
     total, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
     share = (toxic or 0) / max(total, 1)
 
@@ -190,9 +192,10 @@ def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", tex
     return out.withColumnRenamed("id", key)
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(id, text, label) of the labelled documents that are not held out."""
-    return docs.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").where(~held_out(3)).select(F.col("doc_id").alias("id"), "text", "label")
+def learn_from_tables(docs: DataFrame, labels: DataFrame) -> Examples:
+    """Examples from tables `documents` and `labels`, without the documents that are held out."""
+    known = labels.where(~held_out(3)).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return learn(docs.select(F.col("doc_id").alias("id"), "text"), known)
 
 
 def held_out(folds: int, fold: int = 1):
@@ -203,6 +206,6 @@ def held_out(folds: int, fold: int = 1):
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score, prediction and evidence of every document."""
     docs = read(spark, folder, "documents", "doc_id", "text")
-    examples = learn(labelled_rows(docs, read(spark, folder, "labels")))
+    examples = learn_from_tables(docs, read(spark, folder, "labels"))
     out = score_toxicity(docs, examples)
     return out.select("doc_id", held_out(3).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "evidence")
