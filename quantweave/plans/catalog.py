@@ -725,12 +725,22 @@ def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01",
         "portfolio_id", "strategy", "date", "value", ((F.col("value") - 1) * 100).alias("gain_pct"))
 
 
+#: Share of a range's trading days on which a member must have a return to take part in its fit.
+FULL_HISTORY = 0.95
+
+
 def _range_problem(x: Inputs, start, end):
-    """Covariance rows and member means over complete dates in [start, end)."""
+    """Covariance rows and member means over [start, end), of the members priced throughout it.
+
+    A name listed later would leave its portfolio without a single complete date.
+    """
     from quantweave.operators import moments as M
 
-    cc = x.complete_returns.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    sums = M.pair_sums(cc)
+    r = x.returns.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
+    days = r.groupBy("ticker").agg(F.count("ret").alias("_n"))
+    most = days.agg(F.max("_n")).first()[0] or 0
+    members = x.positions.join(days.filter(F.col("_n") >= FULL_HISTORY * most), "ticker", "left_semi")
+    sums = M.pair_sums(R.complete_case_returns(r, members))
     return M.covariance_from_sums(sums), M.member_means(sums)
 
 
@@ -752,7 +762,7 @@ def _cap_prior_over(x: Inputs, start, end) -> DataFrame:
     return V.cap_weighted_prior(x.positions, S.market_cap_resolution(x.positions, x.master), idx)
 
 
-def _fit_on_range(x: Inputs, start, end, blend: bool):
+def _fit_on_range(x: Inputs, start, end, default_cap: float = 0.25):
     """MV and Black-Litterman weights of every portfolio fitted on [start, end)."""
     cov, mu = _range_problem(x, start, end)
     views = _range_views(x, start, end).select("ticker", "view", "confidence")
@@ -765,7 +775,10 @@ def _fit_on_range(x: Inputs, start, end, blend: bool):
         .withColumn("window_id", F.lit(0))
     )
     cov = cov.withColumn("window_id", F.lit(0))
-    return _backtest().solve_strategies(cov, members, _strategy_settings(x).drop("slippage"), blend)
+    return _backtest().solve_strategies(cov, members, _strategy_settings(x, default_cap).drop("slippage"), blend=False)
+
+
+HOLDOUT_VOLATILITY_CAP = 0.225
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27", train_end="2020-11-27",
@@ -776,18 +789,22 @@ def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27
     views), 'mv', 'original' (current weights) and 'market'.  Reported per
     strategy: Sharpe and Sortino at the portfolio's risk-free rate,
     information ratio against the market, and final percentage gain.
+
+    Members without prices throughout the training range get no weight.  Every
+    portfolio has a row per strategy; `status` tells how its weights were found, or
+    'no_history' where no member could be fitted.
     """
     x = Inputs(spark, folder)
     a, b, c = _date(train_start), _date(train_end), _date(test_end)
-    solved = _fit_on_range(x, a, b, blend=False)
-    weights = solved.withColumn(
-        "strategy", F.when(F.col("strategy") == "bl", "ml_mv").otherwise(F.col("strategy"))
-    ).select("portfolio_id", "strategy", "ticker", "weight")
-    fitted = weights.select("portfolio_id").distinct()
+    solved = _fit_on_range(x, a, b, HOLDOUT_VOLATILITY_CAP)
+    solved = x.materialise(solved.withColumn(
+        "strategy", F.when(F.col("strategy") == "bl", "ml_mv").otherwise(F.col("strategy"))))
+    weights = solved.select("portfolio_id", "strategy", "ticker", "weight")
+    held = x.weights.select("portfolio_id").distinct()
     weights = weights.unionByName(
-        x.weights.join(fitted, "portfolio_id").select("portfolio_id", F.lit("original").alias("strategy"), "ticker", "weight")
+        x.weights.select("portfolio_id", F.lit("original").alias("strategy"), "ticker", "weight")
     ).unionByName(
-        fitted.select("portfolio_id", F.lit("market").alias("strategy"), F.lit(BENCHMARK).alias("ticker"),
+        held.select("portfolio_id", F.lit("market").alias("strategy"), F.lit(BENCHMARK).alias("ticker"),
                       F.lit(1.0).alias("weight"))
     )
     test = x.returns_ffill.filter((F.col("date") >= F.lit(b)) & (F.col("date") < F.lit(c)))
@@ -803,7 +820,12 @@ def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27
         *K.information_ratio_aggs(active),
         ((F.product(1 + F.col("ret")) - 1) * 100).alias("final_gain_pct"),
     )
-    return out.select("portfolio_id", "strategy", "n_days", "sharpe", "sortino", "info_ratio", "final_gain_pct")
+    status = solved.groupBy("portfolio_id", "strategy").agg(F.first("status").alias("status"))
+    every = held.withColumn("strategy", F.explode(F.array(*map(F.lit, ("ml_mv", "mv", "original", "market")))))
+    held_as_is = F.when(F.col("strategy").isin("original", "market"), "held").otherwise("no_history")
+    out = every.join(out, ["portfolio_id", "strategy"], "left").join(status, ["portfolio_id", "strategy"], "left")
+    return out.select("portfolio_id", "strategy", "n_days", "sharpe", "sortino", "info_ratio", "final_gain_pct",
+                      F.coalesce("status", held_as_is).alias("status"))
 
 
 def live_allocation_report(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -812,7 +834,7 @@ def live_allocation_report(spark: SparkSession, folder: str, as_of=None) -> Data
     x = Inputs(spark, folder)
     d = _date(as_of) or (x.price_bounds[1] + dt.timedelta(days=1))
     start = d - dt.timedelta(days=SC.LOOKBACK_DAYS)
-    solved = _fit_on_range(x, start, d, blend=False)
+    solved = _fit_on_range(x, start, d)
     wide = solved.groupBy("portfolio_id", "ticker").pivot("strategy", ["mv", "bl"]).agg(
         F.first("weight").alias("w"), F.first("status").alias("status"))
     wide = wide.select("portfolio_id", "ticker", F.col("mv_w").alias("mv"), F.col("bl_w").alias("bl"),

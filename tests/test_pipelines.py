@@ -21,8 +21,8 @@ TABLES = ["quotes", "securities", "portfolios", "holdings", "rebalances", "analy
 def _copy_with_later_prices_changed(src, cut: dt.date):
     """A copy of the tables whose quotes after `cut` are scaled by made-up factors."""
     out = tempfile.mkdtemp(prefix="tables-")
-    for t in TABLES:
-        shutil.copy(f"{src}/{t}.parquet", f"{out}/{t}.parquet")
+    for t in TABLES[1:]:
+        shutil.copyfile(f"{src}/{t}.parquet", f"{out}/{t}.parquet")
     q = pq.read_table(f"{src}/quotes.parquet")
     later = pc.greater(q["trade_date"], pa.scalar(cut))
     rng = np.random.default_rng(3)
@@ -45,7 +45,9 @@ def test_walk_forward_weights_ignore_later_prices(spark, data_dir):
     assert len(a) > 0
     assert_same_rows(b, a, rtol=1e-9, atol=1e-12, name="weights before the cut")
     later = "rebalance_date > date'2023-10-01'"
-    assert not base.filter(later).toPandas().equals(changed.filter(later).toPandas())
+    keys = ["portfolio_id", "strategy", "rebalance_date", "ticker"]
+    a, b = (w.filter(later).toPandas().sort_values(keys, ignore_index=True) for w in (base, changed))
+    assert not a.equals(b)
 
 
 def test_walk_forward_weights_are_valid(spark, data_dir):
@@ -98,3 +100,15 @@ def test_holdout_report(spark, data_dir):
     market = h[h["strategy"] == "market"]
     assert len(market) > 0 and np.allclose(market["info_ratio"], 0.0)
     assert (h.groupby("portfolio_id")["n_days"].nunique() == 1).all()
+
+
+def test_holdout_report_has_every_portfolio(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    h = catalog.holdout_evaluation(spark, folder).toPandas()
+    x = Inputs(spark, folder)
+    members = x.weights.select("portfolio_id", "ticker").toPandas()
+    assert set(h["portfolio_id"]) == set(members["portfolio_id"]) and (h.groupby("portfolio_id").size() == 4).all()
+    days = x.returns.filter("date >= '2013-11-27' and date < '2020-11-27'").groupBy("ticker").agg({"ret": "count"}).toPandas().set_index("ticker").iloc[:, 0]
+    priced = members[members["ticker"].isin(days[days >= catalog.FULL_HISTORY * days.max()].index)]
+    mv = h[h["strategy"] == "mv"]
+    assert set(mv[mv["status"] != "no_history"]["portfolio_id"]) == set(priced["portfolio_id"])
