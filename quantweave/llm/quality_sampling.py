@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantweave.llm import words as W
-from quantweave.llm.tables import keep, read
+from quantweave.llm.tables import keep, read, sample
 
 BUCKETS = 1 << 14
 SHARE = 0.75
+TARGETS = 20_000
 #: n-grams that a text's weight counts for, so that long texts don't outweigh all others.
 EVIDENCE = 50
 SLICE_BYTES = 2 << 20
@@ -95,7 +96,10 @@ def _kth_highest(rows: DataFrame, share: float) -> float:
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Importance weight of every document for resembling the ones labelled good, and whether it is drawn."""
+    """Importance weight of every document for resembling good ones, and whether it is drawn.
+
+    The target model counts about TARGETS documents that are labelled good, the raw one all.
+    """
     docs = read(spark, folder, "documents", "doc_id", "text")
-    good = docs.join(read(spark, folder, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return resample(docs, log_ratio(docs, good))
+    good = sample(read(spark, folder, "labels").where("quality = 1").select("doc_id"), "doc_id", TARGETS)
+    return resample(docs, log_ratio(docs, docs.join(F.broadcast(good), "doc_id", "left_semi")))

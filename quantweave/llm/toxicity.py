@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quantweave.llm import blocks as B
 from quantweave.llm import words as W
-from quantweave.llm.tables import read
+from quantweave.llm.tables import read, sample
 
 EXAMPLES = 20_000
 TERMS = 8_192
@@ -130,9 +130,7 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: i
     `terms` terms that toxic texts hold most significantly more often than their share, and
     clean ones hardly ever.
     """
-    labels = labels.dropna().dropDuplicates(["id"])
-    part = int((1 << 20) * min(1.0, examples / max(labels.count(), 1)))
-    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < part).limit(2 * examples)
+    chosen = sample(labels.dropna(), "id", examples)
     # The sample's size is bounded, so the texts meet it where they are read.
     labelled = docs.dropna().join(F.broadcast(chosen), "id").select("id", "text", "label")
     total, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
