@@ -689,22 +689,32 @@ def walk_forward_weights(spark: SparkSession, x: Inputs, windows: DataFrame) ->
 
     Each window's weights use only prices up to its rebalance date.
     """
-    B = _backtest()
-    sums = B.window_moments(x.complete_returns, windows)
-    cov, mu = B.moments_to_problem(sums, ["portfolio_id", "window_id"])
     views = _window_views(spark, x, windows).select("window_id", "ticker", "view", "confidence")
-    members = (
-        mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
-        .join(views, ["window_id", "ticker"], "left")
-        .withColumn("prior", F.col("mu"))
-    )
-    solved = B.solve_strategies(cov, members, _strategy_settings(x).drop("slippage"))
-    return solved.filter(F.col("strategy").isin("mv", "ml_mv")).join(
-        windows.select("window_id", "rebalance_date"), "window_id"
-    ).select("portfolio_id", "strategy", "rebalance_date", "ticker", "weight")
+    return _backtest().solve_windows(_window_problems(x, windows, views), _strategy_settings(x))
+
+
+def _window_problems(x: Inputs, windows: DataFrame, views: DataFrame | None = None) -> DataFrame:
+    B = _backtest()
+    return B.window_problems(x.weights, B.ticker_series(x.prices, x.returns), windows, x.calendar, views)
+
+
+def walk_forward_fit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an allocation can be fitted for every portfolio and walk-forward window, and if not, why."""
+    from quantweave.operators import evaluation as E
+
+    x = Inputs(spark, folder)
+    return _backtest().fit_status(_window_problems(x, E.rebalance_calendar(spark)), _strategy_settings(x))
 
 
-def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01", end="2025-01-01",
+def _priced_windows(spark: SparkSession, x: Inputs, start, end, train_months: int, step_months: int) -> DataFrame:
+    """Walk-forward windows from `start` to `end`; by default they span all prices."""
+    from quantweave.operators import evaluation as E
+
+    first, last = x.price_bounds
+    return E.rebalance_calendar(spark, start or first, end or last + dt.timedelta(days=1), train_months, step_months)
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, start=None, end=None,
                           train_months: int = 36, step_months: int = 3) -> DataFrame:
     """Quarterly walk-forward backtest per portfolio, net of costs, as percentage gain by date.
 
@@ -712,17 +722,25 @@ def walk_forward_backtest(spark: SparkSession, folder: str, start="2015-01-01",
     Black-Litterman weights from historical priors and model views, blended
     with 'mv' by the views' confidence ('ml_mv').  Both pay turnover costs at
     each rebalance; 'original' (current weights) and 'market' (MKX) pay none.
+    `status` tells how the weights held on the date were found ('held' for the
+    last two).  By default the windows span all prices.
     """
     from quantweave.operators import evaluation as E
 
     x = Inputs(spark, folder)
-    windows = E.rebalance_calendar(spark, start, end, train_months, step_months)
-    history = walk_forward_weights(spark, x, windows)
-    settings = _strategy_settings(x)
-    curves = E.net_of_cost_equity_curves(history, x.weights, settings, x.returns_ffill, x.calendar, BENCHMARK)
-    last = F.lit(str(end)).cast("date")
-    return curves.filter(F.col("date") <= last).select(
-        "portfolio_id", "strategy", "date", "value", ((F.col("value") - 1) * 100).alias("gain_pct"))
+    windows = _priced_windows(spark, x, start, end, train_months, step_months)
+    history = x.materialise(walk_forward_weights(spark, x, windows))
+    curves = E.net_of_cost_equity_curves(history.drop("status"), x.weights, _strategy_settings(x), x.returns_ffill,
+                                         x.calendar, BENCHMARK)
+    fits = history.groupBy("portfolio_id", "strategy", "rebalance_date").agg(F.first("status").alias("status"))
+    held = x.calendar.select("date").join(
+        F.broadcast(windows), (F.col("date") > F.col("rebalance_date")) & (F.col("date") <= F.col("eval_end"))
+    ).select("date", "rebalance_date")
+    if end:
+        curves = curves.filter(F.col("date") <= F.lit(str(end)).cast("date"))
+    out = curves.join(F.broadcast(held), "date", "left").join(fits, ["portfolio_id", "strategy", "rebalance_date"], "left")
+    return out.select("portfolio_id", "strategy", "date", "value", ((F.col("value") - 1) * 100).alias("gain_pct"),
+                      F.coalesce("status", F.lit("held")).alias("status"))
 
 
 #: Share of a range's trading days on which a member must have a return to take part in its fit.
@@ -881,10 +899,8 @@ def publish_clean_tables(spark: SparkSession, folder: str, out_dir: str) -> None
     Q.publish(x.positions.orderBy("portfolio_id", "ticker"), f"{out}/current_positions")
 
 
-def walk_forward_target_weights(spark: SparkSession, folder: str, start="2015-01-01", end="2025-01-01",
+def walk_forward_target_weights(spark: SparkSession, folder: str, start=None, end=None,
                                 train_months: int = 36, step_months: int = 3) -> DataFrame:
-    """Target weights of 'mv' and 'ml_mv' at every walk-forward rebalance of every portfolio."""
-    from quantweave.operators import evaluation as E
-
+    """Target weights of 'mv' and 'ml_mv' at every walk-forward rebalance of every portfolio, with their status."""
     x = Inputs(spark, folder)
-    return walk_forward_weights(spark, x, E.rebalance_calendar(spark, start, end, train_months, step_months))
+    return walk_forward_weights(spark, x, _priced_windows(spark, x, start, end, train_months, step_months))

@@ -57,6 +57,51 @@ def test_walk_forward_weights_are_valid(spark, data_dir):
     assert (w["weight"] >= -1e-12).all()
 
 
+def test_window_problems_equal_direct_moments(spark, data_dir):
+    """Also for windows that begin and end within a month; every portfolio has every window."""
+    x = Inputs(spark, str(data_dir / "sf0.001"))
+    windows = E.rebalance_calendar(spark, "2015-01-20", "2024-01-01")
+    found = catalog._window_problems(x, windows).toPandas()
+    spans = windows.toPandas().set_index("window_id")
+    returns = x.returns.toPandas().pivot(index="date", columns="ticker", values="ret")
+    assert len(found) == len(spans) * x.weights.select("portfolio_id").distinct().count()
+    fitted = found[found["n_days"] >= 2]
+    assert len(fitted) > 0
+    for row in fitted.itertuples():
+        span = spans.loc[row.window_id]
+        r = returns.loc[span["train_start"]:span["rebalance_date"], list(row.tickers)].dropna()
+        assert len(r) == row.n_days
+        assert np.allclose(row.cov, np.asarray(r.cov()).ravel() * 252) and np.allclose(row.mu, r.mean() * 252)
+
+
+def test_fit_status_agrees_with_prices(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    x = Inputs(spark, folder)
+    status = catalog.walk_forward_fit_status(spark, folder).toPandas()
+    members = x.weights.select("portfolio_id", "ticker").toPandas()
+    dates = x.prices.select("ticker", "date").toPandas()
+    of = dates.groupby("ticker")["date"].agg(list).to_dict()
+    every = sorted(set(dates["date"]))
+    assert len(status) == 28 * members["portfolio_id"].nunique()
+    for row in status.itertuples():
+        start = row.rebalance_date.replace(year=row.rebalance_date.year - 3)
+        first = next(d for d in every if d >= start)
+        recent = row.rebalance_date - dt.timedelta(days=10)
+        held = members[members["portfolio_id"] == row.portfolio_id]["ticker"]
+        priced = [t for t in held if any(d <= first for d in of.get(t, [])) and any(recent < d <= row.rebalance_date for d in of.get(t, []))]
+        assert (row.n_members, row.n_priced) == (len(held), len(priced))
+        assert (row.status == "no_history") == (not priced)
+
+
+def test_backtest_has_every_portfolio(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    b = catalog.walk_forward_backtest(spark, folder).toPandas()
+    held = {r[0] for r in Inputs(spark, folder).weights.select("portfolio_id").distinct().collect()}
+    assert set(b["portfolio_id"]) == held and (b.groupby("portfolio_id")["strategy"].nunique() == 4).all()
+    assert b["date"].max() == Inputs(spark, folder).price_bounds[1]
+    assert not b.duplicated(["portfolio_id", "strategy", "date"]).any()
+
+
 def test_investor_views_fall_back_to_prior(spark, data_dir):
     v = catalog.investor_views(spark, str(data_dir / "sf0.001")).toPandas()
     prior = v[v["source"] == "prior"]
