@@ -4,6 +4,7 @@ The covariance matrices and expected returns below are random inputs made up
 for the tests.
 """
 
+import itertools
 import math
 
 import numpy as np
@@ -159,3 +160,26 @@ def test_cap_sweep_agrees_with_the_single_cap_solve(spark, data_dir):
             assert row["exp_vol"] == pytest.approx(ms.loc[pid, "exp_vol"], abs=1e-7)
             checked += 1
     assert checked > 0
+
+
+def test_sharpe_below_the_risk_free_rate_equals_best_corner():
+    """With every return below the rate, the optimum is a corner: some weights at each bound, one between."""
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        n = int(rng.integers(3, 7))
+        x = rng.normal(size=(40, n)) * rng.uniform(0.05, 0.4, n)
+        s, mu, lo, hi, rf = np.cov(x, rowvar=False), rng.uniform(-0.3, 0.03, n), 0.02, 0.45, 0.04
+        corners = []
+        for order in itertools.permutations(range(n)):
+            w, left = np.full(n, lo), 1 - n * lo
+            for i in order:
+                add = min(hi - lo, left)
+                w[i] += add
+                left -= add
+            corners.append((w @ mu - rf) / np.sqrt(w @ s @ w))
+        w, status = SV.max_sharpe(s, mu, rf, lo, hi, None)
+        assert status == "optimal" and abs(w.sum() - 1) < 1e-9
+        assert (w @ mu - rf) / np.sqrt(w @ s @ w) >= max(corners) - 1e-9
+        cap = 0.9 * np.sqrt(w @ s @ w)
+        capped = SV.max_sharpe(s, mu, rf, lo, hi, cap)
+        assert capped is None or np.sqrt(capped[0] @ s @ capped[0]) <= cap * (1 + 1e-6)
