@@ -1,4 +1,4 @@
-"""Toxicity scores from the nearest labelled documents by exact TF-IDF cosine."""
+"""Toxicity scores from the nearest labelled documents by exact cosine over all weighted terms."""
 
 from __future__ import annotations
 
@@ -14,13 +14,14 @@ from quantweave.llm import words as W
 from quantweave.llm.tables import read, sample
 
 EXAMPLES = 20_000
-TERMS = 8_192
 NEIGHBOURS = 15
 STEM_BYTES = (4, 6, 8)
-#: Votes for the toxic share of the examples; about one neighbour at a cosine of 0.6.
-PRIOR = 0.35
+#: Votes for the toxic share of the examples; about one neighbour at a cosine of 0.2, which is usual between whole texts.
+PRIOR = 0.04
 PRINTS = 8
-BLOCK = 64
+#: Terms that more than this share of the examples have are compared as dense rows.
+COMMON = 0.05
+BATCH = 256
 SLICE_BYTES = 2 << 20
 THRESHOLD = 0.7
 
@@ -30,89 +31,117 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of letters, with A-Z and the accented capitals of Latin-1 folded.  A
     row has the word and its stems: its first bytes, so that inflected and joined forms agree.
+    Where a stem would be the whole word, there is 0.
     """
     data, offsets = W.text_bytes(texts)
     data = data.copy()
     accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] < 0x9F) & (data[1:] != 0x97)) + 1
     data[accented] += 0x20
     words = W.split_words(data, offsets, lower=True, breaks=W.NOT_LETTERS)
-    stems = [W.span_hashes(words.data, words.starts, np.minimum(words.ends, words.starts + n), W.WORD_BASE + 2 * n) for n in STEM_BYTES]
+    stems = [np.where(words.ends - words.starts > n, W.span_hashes(words.data, words.starts, np.minimum(words.ends, words.starts + n), W.WORD_BASE + 2 * n), np.uint64(0)) for n in STEM_BYTES]
     return np.column_stack([words.hashes(), *stems]), words.bounds
 
 
-class BlockMaxIndex:
-    """Inverted index of unit vectors whose postings also know the largest weight in each block."""
-
-    def __init__(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, size: int):
-        self.blocks = size // BLOCK + 1
-        order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], weight[order]
-        cell = term[order] * self.blocks + self.owner // BLOCK
-        first = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else np.zeros(0, int)
-        self.cuts = np.append(first, len(cell))
-        self.most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.block = cell[first] % self.blocks
-        self.term = np.searchsorted(cell[first] // self.blocks, np.arange(terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k members of highest cosine above 0, ties to the first, and their cosines.
-
-        Blocks are visited by falling upper bound, until no bound exceeds the kth cosine.
-        """
-        bound = np.zeros(self.blocks)
-        cells = [np.arange(self.term[t], self.term[t + 1]) for t in terms]
-        for c, w in zip(cells, weights, strict=True):
-            bound[self.block[c]] += w * self.most[c]
-        order = np.argsort(-bound, kind="stable")
-        best, cosine, begin, step = np.zeros(0, int), np.zeros(0), 0, 4
-        while begin < len(order) and bound[order[begin]] > 0 and (len(best) < k or bound[order[begin]] >= cosine[-1] - 1e-12):
-            visit = np.zeros(self.blocks, bool)
-            visit[order[begin : begin + step]] = True
-            begin, step = begin + step, step * 2
-            who, score = [best], [cosine]
-            for c, w in zip(cells, weights, strict=True):
-                for i in c[visit[self.block[c]]]:
-                    who.append(self.owner[self.cuts[i] : self.cuts[i + 1]])
-                    score.append(w * self.weight[self.cuts[i] : self.cuts[i + 1]])
-            who, back = np.unique(np.concatenate(who), return_inverse=True)
-            score = np.bincount(back, np.concatenate(score), len(who))
-            top = np.lexsort((who, -score))[:k]
-            best, cosine = who[top], score[top]
-        return best, cosine
+def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of each text, how often it has them, and the bounds of each text's terms."""
+    found, bounds = text_terms(texts)
+    own = [B.distinct(found[a:b][found[a:b] != 0]) for a, b in zip(bounds, bounds[1:], strict=False)]
+    cuts = np.concatenate([[0], np.cumsum([len(t) for t, _ in own])]).astype(int)
+    return np.concatenate([t for t, _ in own]), np.concatenate([n for _, n in own]), cuts
 
 
-class Examples:
-    """Labelled documents as TF-IDF vectors over the terms that tell the labels apart."""
+def term_weights(texts: np.ndarray, toxic: np.ndarray, total: int, total_toxic: int) -> np.ndarray:
+    """Weight of terms that `texts` of all examples have, `toxic` of them toxic.
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, labels: np.ndarray, prints: np.ndarray, vectors: list[tuple], share: float):
-        self.terms, self.idf, self.ids, self.labels, self.prints, self.share = terms, idf, ids, labels, prints, share
-        owner = np.concatenate([np.full(len(t), i) for i, (t, _) in enumerate(vectors)] or [np.zeros(0, int)]).astype(int)
-        at = np.concatenate([t for t, _ in vectors] or [np.zeros(0, int)]).astype(int)
-        self.index = BlockMaxIndex(owner, at, np.concatenate([w for _, w in vectors] or [np.zeros(0)]), len(terms), len(ids))
+    The inverse document frequency, times one plus the log odds ratio between the labels
+    as far as it is certain (two standard errors off).  No term's weight is zero.
+    """
+    cells = [toxic, texts - toxic, total_toxic - toxic, total - total_toxic - texts + toxic]
+    a, b, c, d = (np.asarray(x, float) + 0.5 for x in cells)
+    certain = np.abs(np.log(a * d / (b * c))) - 2 * np.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
+    return (np.log((1 + total) / (1 + texts)) + 1) * (1 + np.maximum(certain, 0))
 
-    def votes(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        near, cosine = self.index.nearest(terms, weights, NEIGHBOURS)
-        alike = (self.prints[near][:, None] == self.prints[near]).sum(2) > PRINTS // 2
-        power = np.where(np.tril(alike, -1).any(1), 0, cosine**2)
-        return float((power @ self.labels[near] + PRIOR * self.share) / (power.sum() + PRIOR)), near, cosine
 
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list]:
-        share, near, cosine = self.votes(terms, weights)
-        evidence = [{"id": i, "cosine": c, "toxic": t} for i, c, t in zip(self.ids[near].tolist(), cosine.tolist(), self.labels[near].tolist(), strict=True)]
-        return share, evidence
+def vectors(texts: pa.Array, terms: np.ndarray, weights: np.ndarray, unknown: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vector of each text: positions in the sorted `terms`, weights, and each text's bounds in both.
 
+    Terms that are not in `terms` have the weight `unknown`.  They count for the length, and are then left out.
+    """
+    found, counts, bounds = term_counts(texts)
+    at = B.found(found, terms)
+    weight = 1 + np.log(counts)
+    weight *= np.where(at >= 0, weights[at], unknown) if len(terms) else unknown
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    weight /= np.sqrt(np.bincount(owner, weight**2, len(texts)))[owner]
+    known = at >= 0
+    return at[known].astype(np.int32), weight[known].astype(np.float32), np.concatenate([[0], np.cumsum(known)])[bounds]
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All values of a binary column, one after the other; copies them once."""
+    out = np.empty(sum(pa.compute.binary_length(column).to_pylist()) // np.dtype(kind).itemsize, kind)
+    end = 0
+    for cell in (x for chunk in column.chunks for x in chunk):
+        values = np.frombuffer(cell.as_buffer(), kind)
+        out[end : end + len(values)] = values
+        end += len(values)
+    return out
 
-def vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Unit TF-IDF vector of each text over the sorted `terms`, as positions and weights."""
-    found, bounds = text_terms(texts)
-    at = B.found(found.ravel(), terms)
-    owner = np.searchsorted(bounds, np.flatnonzero(at >= 0) // found.shape[1], "right") - 1
-    cell, count = np.unique(owner * len(terms) + at[at >= 0], return_counts=True)
-    owner, at = (cell // len(terms), cell % len(terms)) if len(terms) else (cell, cell)
-    weight = (1 + np.log(count)) * idf[at]
-    norm = np.sqrt(np.bincount(owner, weight**2, len(texts)))
-    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return [(at[a:b], weight[a:b] / norm[i]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+
+class Examples:
+    """Labelled documents as unit vectors over all their terms, by term."""
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray, prints: np.ndarray, at: np.ndarray, weight: np.ndarray, sizes: np.ndarray, share: float, unknown: float):
+        first = np.argsort(ids)
+        self.terms, self.weights, self.share, self.unknown = terms, weights, share, unknown
+        self.ids, self.labels, self.prints = ids[first], labels[first], prints[first]
+        self.cuts = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(terms)))])
+        self.owner, self.weight = np.empty(len(at), np.int32), np.empty(len(at), np.float32)
+        owner = np.repeat(np.argsort(first).astype(np.int32), sizes)
+        # A range of terms at a time, so that the order of all entries is never held at once.
+        for low in range(0, len(terms), len(terms) // 8 + 1):
+            mine = np.flatnonzero((at >= low) & (at < low + len(terms) // 8 + 1))
+            mine = mine[np.argsort(at[mine], kind="stable")]
+            place = slice(self.cuts[low], self.cuts[low] + len(mine))
+            self.owner[place], self.weight[place] = owner[mine], weight[mine]
+
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Row of every term among the common ones, or -1, and these rows: weights by example."""
+        often = np.flatnonzero(np.diff(self.cuts) > COMMON * len(self.ids))
+        place, rows = np.full(len(self.terms), -1), np.zeros((len(often), len(self.ids)), np.float32)
+        place[often] = np.arange(len(often))
+        for row, term in zip(rows, often, strict=True):
+            mine = slice(self.cuts[term], self.cuts[term + 1])
+            row[self.owner[mine]] = self.weight[mine]
+        return place, rows
+
+    def cosines(self, at: np.ndarray, weight: np.ndarray, bounds: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        """Cosine of each text with every example; `bounds` are the texts' bounds in `at` and `weight`."""
+        place, rows = common
+        at, weight, bounds = at[bounds[0] : bounds[-1]], weight[bounds[0] : bounds[-1]], bounds - bounds[0]
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        often = place[at] >= 0
+        dense = np.zeros((len(bounds) - 1, len(rows)), np.float32)
+        dense[owner[often], place[at[often]]] = weight[often]
+        out = dense @ rows
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
+            rare = at[a:b][~often[a:b]]
+            first, size = self.cuts[rare], self.cuts[rare + 1] - self.cuts[rare]
+            entries = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+            out[i] += np.bincount(self.owner[entries], self.weight[entries] * np.repeat(weight[a:b][~often[a:b]], size), len(self.ids))
+        return out
+
+    def score(self, cosines: np.ndarray) -> tuple[float, list]:
+        """Toxic share of the votes, and the neighbours: the highest cosines above 0, ties to the first."""
+        near = np.flatnonzero(cosines > 0)
+        if len(near) > NEIGHBOURS:
+            near = near[cosines[near] >= np.partition(cosines[near], -NEIGHBOURS)[-NEIGHBOURS]]
+        near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
+        cosine = cosines[near].astype(float)
+        alike = (self.prints[near][:, None] == self.prints[near]).sum(2) > PRINTS // 2
+        power = np.where(np.tril(alike, -1).any(1), 0, cosine**2)
+        evidence = [{"id": i, "cosine": c, "toxic": t} for i, c, t in zip(self.ids[near].tolist(), cosine.tolist(), self.labels[near].tolist(), strict=True)]
+        return float((power @ self.labels[near] + PRIOR * self.share) / (power.sum() + PRIOR)), evidence
 
 
 def fingerprints(texts: pa.Array) -> list[list[int]]:
@@ -122,56 +151,56 @@ def fingerprints(texts: pa.Array) -> list[list[int]]:
     return [turned[a:b].min(0).tolist() if b > a else [0] * PRINTS for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
-def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, terms: int = TERMS) -> Examples:
+def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Examples from documents (id long, text) and labels (id long, label 0 or 1); nulls are left out.
 
-    Vocabulary, document frequencies and index come from a sample of about `examples`
-    labels, chosen by a hash of the id; their texts are read whole.  The vocabulary is the
-    `terms` terms that toxic texts hold most significantly more often than their share, and
-    clean ones hardly ever.
+    Term weights and index come from a sample of about `examples` labels, chosen by a hash
+    of the id; their texts are read whole, and all their terms are kept.
     """
     chosen = sample(labels.dropna(), "id", examples)
     # The sample's size is bounded, so the texts meet it where they are read.
-    labelled = docs.dropna().join(F.broadcast(chosen), "id").select("id", "text", "label")
+    labelled = docs.dropna().join(F.broadcast(chosen), "id").select("id", "text", F.col("label").cast("int"))
     total, toxic = labelled.agg(F.count("*"), F.sum("label")).first()
-    share = (toxic or 0) / max(total, 1)
+    toxic = toxic or 0
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False).astype(int)
             _, offsets = W.text_bytes(batch.column(0))
             for a, b in W.slices(offsets, SLICE_BYTES):
-                found, bounds = text_terms(batch.column(0).slice(a, b - a))
-                own = [B.distinct(found[i:j].ravel())[0] for i, j in zip(bounds, bounds[1:], strict=False)]
+                found, _, bounds = term_counts(batch.column(0).slice(a, b - a))
                 # Both counts in one number, so that the terms are sorted once.
-                values, counts = B.totals(np.concatenate(own), np.repeat(1 + (label[a:b] << 32), [len(x) for x in own]))
+                values, counts = B.totals(found, np.repeat(1 + (label[a:b] << 32), np.diff(bounds)))
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts & 0xFFFFFFFF), pa.array(counts >> 32)], ["term", "texts", "toxic"])
 
-    seen = labelled.select("text", "label").mapInArrow(frequencies, "term long, texts long, toxic long").groupBy("term").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("t"))
-    surplus = (F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * max(share, 1e-9))
-    chosen = seen.where((F.col("t") >= 3) & (surplus > 4) & (F.col("t") >= 0.8 * F.col("n"))).orderBy(surplus.desc(), "term").limit(terms).toPandas()
-    chosen = chosen.assign(term=chosen["term"].to_numpy(np.int64).view(np.uint64)).sort_values("term")
-    vocabulary, idf = chosen["term"].to_numpy(np.uint64), np.log((1 + total) / (1 + chosen["n"].to_numpy(float))) + 1
+    seen = labelled.select("text", "label").mapInArrow(frequencies, "term long, texts long, toxic long").groupBy("term").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("t")).toArrow()
+    terms = seen["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    terms = terms[order]
+    weights = term_weights(seen["n"].to_numpy()[order], seen["t"].to_numpy()[order], total, toxic)
+    unknown = float(np.log(1 + total) + 1)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, offsets = W.text_bytes(batch.column(1))
             for a, b in W.slices(offsets, SLICE_BYTES):
-                own = vectors(batch.column(1).slice(a, b - a), vocabulary, idf)
-                prints = fingerprints(batch.column(1).slice(a, b - a))
-                out = pa.table([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array([t.tolist() for t, _ in own], pa.list_(pa.int64())), pa.array([w.tolist() for _, w in own], pa.list_(pa.float64())), pa.array(prints, pa.list_(pa.int64()))], ["id", "label", "terms", "weights", "prints"])
-                yield from out.filter(pa.compute.greater(pa.compute.list_value_length(out["terms"]), 0)).combine_chunks().to_batches()
+                at, weight, bounds = vectors(batch.column(1).slice(a, b - a), terms, weights, unknown)
+                own = [pa.array([x[i:j].tobytes() for i, j in zip(bounds, bounds[1:], strict=False)], pa.binary()) for x in (at, weight)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), *own, pa.array(fingerprints(batch.column(1).slice(a, b - a)), pa.list_(pa.int64()))], ["id", "label", "terms", "weights", "prints"])
 
-    rows = labelled.select("id", "text", F.col("label").cast("int")).mapInArrow(describe, "id long, label int, terms array<long>, weights array<double>, prints array<long>").orderBy(F.xxhash64("id"), "id").limit(2 * examples).toPandas()
-    return Examples(vocabulary, idf, rows["id"].to_numpy(np.int64), rows["label"].to_numpy(int), np.array(rows["prints"].tolist(), np.int64).reshape(-1, PRINTS), [(np.asarray(t, int), np.asarray(w, float)) for t, w in zip(rows["terms"], rows["weights"], strict=True)], share)
+    rows = labelled.select("id", "text", "label").mapInArrow(describe, "id long, label int, terms binary, weights binary, prints array<long>").toArrow()
+    sizes = pa.compute.binary_length(rows["terms"]).to_numpy() // 4
+    at, weight = joined(rows["terms"], np.int32), joined(rows["weights"], np.float32)
+    rows = rows.select(["id", "label", "prints"])
+    return Examples(terms, weights, rows["id"].to_numpy(), rows["label"].to_numpy(), np.array(rows["prints"].to_pylist(), np.int64).reshape(-1, PRINTS), at, weight, sizes, toxic / max(total, 1), unknown)
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score whole texts by the votes of their nearest labelled examples.
 
-    The NEIGHBOURS examples of highest TF-IDF cosine vote with their squared cosine, near
-    copies of one another once, beside PRIOR votes for the toxic share of the examples.  A text without a term of the vocabulary, an empty and a null
-    one included, gets that share.
+    The NEIGHBOURS examples of highest cosine over all terms vote with their squared cosine,
+    near copies of one another once, beside PRIOR votes for the toxic share of the examples.
+    A text that has no term of any example, an empty and a null one included, gets that share.
 
     Returns one row per input row: `key`, score (0 to 1) and evidence, the neighbours with
     their cosines and labels.  Other columns are not read.
@@ -180,10 +209,12 @@ def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", tex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
+        common = examples.common()
         for batch in batches:
             _, offsets = W.text_bytes(batch.column(1))
             for a, b in W.slices(offsets, SLICE_BYTES):
-                own = [examples.score(t, w) for t, w in vectors(batch.column(1).slice(a, b - a), examples.terms, examples.idf)]
+                at, weight, bounds = vectors(batch.column(1).slice(a, b - a), examples.terms, examples.weights, examples.unknown)
+                own = [examples.score(x) for i in range(0, b - a, BATCH) for x in examples.cosines(at, weight, bounds[i : i + BATCH + 1], common)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([s for s, _ in own], pa.float64()), pa.array([e for _, e in own], kind)], ["id", "score", "evidence"])
 
     out = docs.mapInArrow(score, f"id {docs.schema[0].dataType.simpleString()}, score double, evidence array<struct<id: bigint, cosine: double, toxic: int>>")

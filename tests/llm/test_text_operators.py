@@ -117,6 +117,21 @@ def test_toxic_texts_are_found_by_their_neighbours(spark):
     assert got[900] == got[901] == pytest.approx(0.25)
 
 
+def test_one_toxic_word_does_not_decide_on_a_long_text(spark):
+    # Made-up insults among made-up neutral words.
+    rng = random.Random(6)
+    neutral = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(neutral, k=60) + (["blockhead", "nitwit"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "id long, text string, label int")
+    examples = toxicity.learn(table.select("id", "text"), table.select("id", "label"))
+    assert sorted(examples.ids) == list(range(400))
+    long = rng.choices(neutral, k=5000)
+    new = spark.createDataFrame([(1, " ".join(long)), (2, " ".join([*long, "nitwit"])), (3, " ".join([*long[:60], "nitwit", "blockhead"]))], "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(new, examples).collect()}
+    assert got[2].score < 0.5 < toxicity.THRESHOLD <= got[3].score
+    assert any(not e.toxic for e in got[2].evidence)
+
+
 def test_languages_are_told_apart_and_textless_rows_are_unknown(spark):
     # Made-up sentences of a few common words in each language.
     common = {"en": "the of and that with from this which", "de": "der und die das mit von dieser nicht", "fr": "le de et que avec dans cette pour", "es": "el los y que con por esta para"}
