@@ -17,8 +17,9 @@ from quantweave.llm import words as W
 CONTEXT = re.compile("[Σİ]")
 #: Runs of letters, single digits and runs of other characters.
 RUNS = re.compile(r"[^\W\d_]+|[0-9]|(?:[^\w]|_)+")
-#: Distinct words that a worker process remembers, about 50 bytes each.
-MOST_WORDS = 3_000_000
+#: Distinct words and runs that a worker process remembers at most: about 40 and 200 bytes each, 60 MB in all.
+MOST_WORDS = 1_000_000
+MOST_RUNS = 100_000
 
 
 def printable_bytes() -> list[str]:
@@ -41,7 +42,12 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.definition, self.tokenizer = definition, Tokenizer.from_str(definition)
-        self.model, self.bytes, self.runs = self.tokenizer.model, printable_bytes(), {}
+        self.model, self.bytes = self.tokenizer.model, printable_bytes()
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with no remembered words."""
+        self.runs: dict[str, list[int]] = {}
         self.keys = np.zeros(0, np.uint64)
         self.place = np.zeros(0, np.int64)
         self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
@@ -55,7 +61,7 @@ class WordEncoder:
         """
         state = sys.modules.setdefault("quantweave_worker_state", ModuleType("quantweave_worker_state"))
         kept = getattr(state, "encoder", None)
-        if kept is None or kept.definition != definition or len(kept.keys) > MOST_WORDS:
+        if kept is None or kept.definition != definition:
             kept = state.encoder = cls(definition)
         return kept
 
@@ -78,7 +84,7 @@ class WordEncoder:
         return out
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.runs) > 400_000:
+        if len(self.runs) > MOST_RUNS:
             self.runs.clear()
         ids = [self.word(w) for w in words]
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
@@ -89,6 +95,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by `end`, and the bounds of each text in them."""
+        if len(self.keys) > MOST_WORDS:
+            self.forget()
         words = W.split_words(*W.text_bytes(texts))
         hashes, first, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
         at = np.minimum(np.searchsorted(self.keys, hashes), max(len(self.keys) - 1, 0))
