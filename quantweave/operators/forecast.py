@@ -79,6 +79,14 @@ def expanding_cv_folds(features: DataFrame, horizon: int = COMPARISON_HORIZON, k
     return f.withColumn("fold", F.col("fold").cast("int")).drop("_k", "_t", "_i")
 
 
+def fold_bounds(n: int, k: int = CV_FOLDS) -> list[tuple[int, int]]:
+    """(first, after last) test row of every fold of `expanding_cv_folds` over n rows in time order."""
+    if n < 30 * (k + 1):
+        k = max(2, min(k, n // 60))
+    t = n // (k + 1)
+    return [(n - (k - f) * t, n - (k - f - 1) * t) for f in range(k)] if t else []
+
+
 def feature_standardisation(split: DataFrame, keys=("ticker",), features=FEATURE_COLUMNS) -> DataFrame:
     """Long table of features imputed and scaled with each series' training statistics."""
     keys = list(keys)

@@ -1,170 +1,93 @@
-"""Return forecasts: per-series linear fits and pooled MLlib tree models.
+"""Return forecasts: every model family fits each series on its own rows.
 
-Four model families are compared and used for forecasts:
+* `linear` - least squares with intercept.
+* `random_forest` - 100 trees on samples with replacement.
+* `gradient_boosting` - 100 trees of depth 3, step 0.1.
+* `boosted_trees` - the same with a penalty that shrinks the values of small leaves.
 
-* `linear` - least squares with intercept, fitted per series (and per fold
-  or window) in one grouped pandas pass: the groups are one series' labelled
-  rows, so many small models train in a single Spark job.
-* `random_forest` (100 trees), `gradient_boosting` and `xgboost` (100
-  boosting rounds, step 0.1, depth 3) - MLlib tree ensembles.  One model is
-  fitted per fold on the training rows of every series together and scores
-  each series' own rows.  MLlib has a single gradient-boosted tree learner,
-  and both boosted families use the same settings, so they share one fit.
-
-Every training set only holds rows before the series' own test rows, and
-labels never reach past a split (see `forecast.chronological_split`).
+All fits of a series run in one grouped pass over its rows, so many small models train in a
+single Spark job.  A training set ends before its test rows begin, by as many rows as a label
+looks ahead: no training label reaches a test date.
 """
 
 from __future__ import annotations
 
 import random
+from dataclasses import astuple, replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quantweave.functions.columns import clip, spread_groups
-from quantweave.operators.forecast import CONFIDENCE_FLOOR, MIN_TRAIN_ROWS, fit_linear
+from quantweave.operators import trees
+from quantweave.operators.forecast import (
+    COMPARISON_HORIZON,
+    CONFIDENCE_FLOOR,
+    CV_FOLDS,
+    MIN_TRAIN_ROWS,
+    VIEW_HORIZON,
+    clipped_confidence,
+    fit_linear,
+    fit_metrics,
+    fold_bounds,
+)
 from quantweave.operators.indicators import FEATURE_COLUMNS
 
-MODELS = ("linear", "random_forest", "gradient_boosting", "xgboost")
-SEED = 42
+TREES = {
+    "random_forest": trees.Forest(),
+    "gradient_boosting": trees.Boosting(),
+    "boosted_trees": trees.Boosting(penalty=1.0),
+}
+MODELS = ("linear", *TREES)
 MIN_LABELLED_ROWS = 50
 TRADING_DAYS = 252
 
 
-def tree_estimator(model: str, **params):
-    """MLlib estimator of a tree family with the forecast settings."""
-    if model == "random_forest":
-        return RandomForestRegressor(numTrees=100, seed=SEED, featuresCol="features", labelCol="label", **params)
-    if model in ("gradient_boosting", "xgboost"):
-        base = dict(maxIter=100, stepSize=0.1, maxDepth=3, seed=SEED)
-        base.update(params)
-        return GBTRegressor(featuresCol="features", labelCol="label", **base)
-    raise ValueError(f"unknown model family: {model}")
-
-
-def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features", handleInvalid="keep").transform(df)
-
+def fit_predict(model: str, x: np.ndarray, y: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """Fit on the rows `train`; predictions for all rows, and importances of a tree model's features."""
+    if model == "linear":
+        return fit_linear(x[train], y[train])(x), None
+    codes, settings = trees.binned(x, train), TREES[model]
+    if isinstance(settings, trees.Forest):
+        return trees.bag(codes, y, train, settings)
+    done, importances = trees.boost(codes, y, train, settings)
+    return done[settings.trees], importances
 
-# ---------------------------------------------------------------- linear, per group
 
-_PRED = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("group", T.IntegerType()),
-    T.StructField("date", T.DateType()),
-    T.StructField("role", T.StringType()),
-    T.StructField("label", T.DoubleType()),
-    T.StructField("prediction", T.DoubleType()),
-])
+def _series(rows: DataFrame, *columns: str) -> DataFrame:
+    """The features and `columns` of labelled rows, dealt out by ticker."""
+    return spread_groups(rows.select("ticker", "date", *columns, *FEATURE_COLUMNS), ["ticker"])
 
 
-def _linear_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    train = pdf[pdf["role"] == "train"]
-    other = pdf[pdf["role"] != "train"]
-    if len(train) < 2 or len(other) == 0:
-        return pd.DataFrame(columns=[f.name for f in _PRED.fields])
-    predict = fit_linear(train[FEATURE_COLUMNS].to_numpy("float64"), train["label"].to_numpy("float64"))
-    out = other[["ticker", "group", "date", "role", "label"]].copy()
-    out["prediction"] = predict(other[FEATURE_COLUMNS].to_numpy("float64"))
-    return out
+def _values(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return pdf[FEATURE_COLUMNS].to_numpy("float64"), pdf["label"].to_numpy("float64")
 
 
-def linear_predictions(rows: DataFrame) -> DataFrame:
-    """Fit on each (ticker, group)'s 'train' rows, predict its other rows.
+def model_fold_scores(labelled: DataFrame, models=MODELS, gap: int = COMPARISON_HORIZON, k: int = CV_FOLDS) -> DataFrame:
+    """(ticker, model, fold, train_end, test_start, n_test, r2, rmse, mae) over expanding time folds.
 
-    `rows`: ticker, group (fold or window), date, role, label, the features.
+    `labelled`: ticker, date, label and the features.  The last `gap` rows before a fold's test
+    rows train nothing; folds left with fewer than MIN_TRAIN_ROWS don't count.
     """
-    cols = ["ticker", "group", "date", "role", "label", *FEATURE_COLUMNS]
-    return spread_groups(rows.select(*cols), ["ticker", "group"]).groupBy("ticker", "group").applyInPandas(_linear_group, _PRED)
-
-
-def tree_predictions(rows: DataFrame, model: str, groups, **params) -> DataFrame | None:
-    """Pooled tree model per group value: fit on all series' 'train' rows, score the rest.
-
-    The per-group fits are independent Spark jobs and are submitted
-    concurrently, so small fits do not leave the cluster idle.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    data = _assemble(rows.select("ticker", "group", "date", "role", "label", *FEATURE_COLUMNS))
-    groups = list(groups)
-    if not groups:
-        return None
-
-    def fit(g):
-        part = data.filter(F.col("group") == g)
-        fitted = tree_estimator(model, **params).fit(part.filter(F.col("role") == "train"))
-        return fitted.transform(part.filter(F.col("role") != "train")).select(
-            "ticker", "group", "date", "role", "label", "prediction"
-        )
-
-    with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
-        preds = list(pool.map(fit, groups))
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def fold_metrics(pred: DataFrame, keys) -> DataFrame:
-    """Out-of-sample R squared (null for constant labels), RMSE and MAE per key."""
-    keys = list(keys)
-    err = F.col("label") - F.col("prediction")
-    w = Window.partitionBy(*keys)
-    p = pred.withColumn("_ybar", F.avg("label").over(w))
-    agg = p.groupBy(*keys).agg(
-        F.sum(err * err).alias("_sse"),
-        F.sum((F.col("label") - F.col("_ybar")) ** 2).alias("_sst"),
-        F.avg(err * err).alias("_mse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.count("*").alias("n_test"),
-    )
-    return agg.select(
-        *keys, "n_test",
-        F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
-        F.sqrt("_mse").alias("rmse"), "mae",
-    )
-
-
-def _fold_rows(folds: DataFrame, features: DataFrame, horizon_labels: DataFrame) -> DataFrame:
-    return (
-        folds.select("ticker", F.col("fold").alias("group"), "date", "role")
-        .join(features.select("ticker", "date", *FEATURE_COLUMNS), ["ticker", "date"])
-        .join(horizon_labels, ["ticker", "date"])
-    )
 
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        x, y = _values(pdf)
+        out = []
+        for fold, (start, end) in enumerate(fold_bounds(len(y), k)):
+            if start - gap < MIN_TRAIN_ROWS:
+                continue
+            for model in models:
+                guess, _ = fit_predict(model, x[:end], y[:end], np.arange(start - gap))
+                out.append((pdf["ticker"].iloc[0], model, fold, pdf["date"].iloc[start - gap - 1], pdf["date"].iloc[start], end - start, *fit_metrics(y[start:end], guess[start:])))
+        return pd.DataFrame(out, columns=["ticker", "model", "fold", "train_end", "test_start", "n_test", "r2", "rmse", "mae"])
 
-def model_fold_scores(folds: DataFrame, features: DataFrame, labels: DataFrame, models=MODELS) -> DataFrame:
-    """(ticker, model, fold, n_test, r2, rmse, mae) for every model family and fold."""
-    rows = _fold_rows(folds, features, labels).persist()
-    n_folds = folds.agg(F.max("fold")).first()[0]
-    fold_ids = list(range(int(n_folds) + 1)) if n_folds is not None else []
-    scores = []
-    if "linear" in models:
-        scores.append(fold_metrics(linear_predictions(rows), ["ticker", "group"]).withColumn("model", F.lit("linear")))
-    boosted = [m for m in ("gradient_boosting", "xgboost") if m in models]
-    families = (["random_forest"] if "random_forest" in models else []) + (["gradient_boosting"] if boosted else [])
-    from concurrent.futures import ThreadPoolExecutor
-
-    # The two tree families fit independently; their jobs run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, len(families))) as pool:
-        preds = dict(zip(families, pool.map(lambda f: tree_predictions(rows, f, fold_ids), families)))
-    if preds.get("random_forest") is not None:
-        scores.append(fold_metrics(preds["random_forest"], ["ticker", "group"]).withColumn("model", F.lit("random_forest")))
-    if preds.get("gradient_boosting") is not None:
-        s = fold_metrics(preds["gradient_boosting"], ["ticker", "group"])
-        for m in boosted:
-            scores.append(s.withColumn("model", F.lit(m)))
-    out = scores[0]
-    for s in scores[1:]:
-        out = out.unionByName(s)
-    return out.withColumnRenamed("group", "fold")
+    schema = "ticker string, model string, fold int, train_end date, test_start date, n_test long, r2 double, rmse double, mae double"
+    return _series(labelled, "label").groupBy("ticker").applyInPandas(score, schema)
 
 
 def model_comparison(scores: DataFrame) -> DataFrame:
@@ -190,41 +113,64 @@ def model_leaderboard(comparison: DataFrame) -> DataFrame:
                              F.row_number().over(w).cast("int").alias("rank"))
 
 
-def last_fold_importances(folds: DataFrame, features: DataFrame, labels: DataFrame, spark) -> DataFrame:
-    """Feature importances of the tree models fitted on the last fold's training rows.
+def feature_importances(labelled: DataFrame, gap: int = COMPARISON_HORIZON, k: int = CV_FOLDS) -> DataFrame:
+    """(ticker, model, feature, importance) of each ticker's tree models, fitted on its last fold."""
 
-    Every ticker's last fold carries the same index k - 1 only when tickers
-    have the same fold count, so the last fold is taken per ticker: the
-    training rows of each ticker's own last fold are pooled into one fit per
-    tree family.
-    """
-    last = folds.withColumn("_last", F.max("fold").over(Window.partitionBy("ticker"))).filter(
-        (F.col("fold") == F.col("_last")) & (F.col("role") == "train")
-    )
-    rows = _fold_rows(last.drop("_last"), features, labels)
-    data = _assemble(rows)
-    out = []
-    from concurrent.futures import ThreadPoolExecutor
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = _values(pdf.sort_values("date", kind="stable"))
+        folds = fold_bounds(len(y), k)
+        train = np.arange(max(folds[-1][0] - gap, 0) if folds else 0)
+        out = []
+        if len(train) >= MIN_TRAIN_ROWS:
+            for model in TREES:
+                shares = fit_predict(model, x, y, train)[1]
+                out += [(pdf["ticker"].iloc[0], model, f, float(v)) for f, v in zip(FEATURE_COLUMNS, shares, strict=True)]
+        return pd.DataFrame(out, columns=["ticker", "model", "feature", "importance"])
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        rf, gb = pool.map(lambda m: tree_estimator(m).fit(data), ["random_forest", "gradient_boosting"])
-    fitted = {"random_forest": rf, "gradient_boosting": gb}
-    fitted["xgboost"] = fitted["gradient_boosting"]
-    for model, m in fitted.items():
-        imp = m.featureImportances.toArray()
-        out += [(model, f, float(v)) for f, v in zip(FEATURE_COLUMNS, imp)]
-    return spark.createDataFrame(out, "model string, feature string, importance double")
+    return _series(labelled, "label").groupBy("ticker").applyInPandas(fit, "ticker string, model string, feature string, importance double")
 
 
 def top_features(importances: DataFrame, k: int = 15) -> DataFrame:
-    """The k most important features per model; feature name breaks ties."""
-    w = Window.partitionBy("model").orderBy(F.col("importance").desc(), "feature")
+    """The k most important features of each ticker's models; feature name breaks ties."""
+    w = Window.partitionBy("ticker", "model").orderBy(F.col("importance").desc(), "feature")
     return importances.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
+def newest_forecasts(split: DataFrame, newest: DataFrame, models=MODELS) -> DataFrame:
+    """(ticker, model, n_train, date, r2, forecast): each model's forecast of a ticker's newest row.
+
+    `split` has date, role, label and the features of labelled rows, `newest` the newest complete
+    feature row.  Models train on `train` rows, and r2 is taken over `test` rows.  With fewer than
+    MIN_TRAIN_ROWS of the first, or none of the second, forecast and r2 are null.
+    """
+    rows = split.select("ticker", "date", "role", "label", *FEATURE_COLUMNS)
+    last = newest.select("ticker", "date", F.lit("score").alias("role"), F.lit(None).cast("double").alias("label"), *FEATURE_COLUMNS)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        x, y = _values(pdf)
+        train, test, score = (np.flatnonzero(pdf["role"] == role) for role in ("train", "test", "score"))
+        out = []
+        for model in models:
+            r2 = forecast = None
+            if len(train) >= MIN_TRAIN_ROWS and len(test):
+                guess, _ = fit_predict(model, x, y, train)
+                r2, forecast = fit_metrics(y[test], guess[test])[0], float(guess[score[-1]])
+            out.append((pdf["ticker"].iloc[0], model, len(train), pdf["date"].iloc[score[-1]], r2, forecast))
+        return pd.DataFrame(out, columns=["ticker", "model", "n_train", "date", "r2", "forecast"])
+
+    return _series(rows.unionByName(last), "role", "label").groupBy("ticker").applyInPandas(
+        fit, "ticker string, model string, n_train long, date date, r2 double, forecast double")
+
+
+def confidence(r2) -> Column:
+    """Out-of-sample R squared clipped to [CONFIDENCE_FLOOR, 1]; the floor where there is none."""
+    return F.coalesce(clip(r2, CONFIDENCE_FLOOR, 1.0), F.lit(CONFIDENCE_FLOOR))
+
+
 # ---------------------------------------------------------------- views from forecasts
 
-def view_from_prediction(pred, confidence, prior, horizon: int) -> F.Column:
+def view_from_prediction(pred, confidence, prior, horizon: int) -> Column:
     """Annualise a horizon return forecast, then shrink it towards the prior by confidence."""
     ml = F.pow(1 + clip(pred, -0.30, 0.30), F.lit(TRADING_DAYS / horizon)) - 1
     return clip(confidence * ml + (1 - confidence) * prior, -0.35, 0.35)
@@ -287,44 +233,104 @@ def linear_views(split: DataFrame, newest: DataFrame, prior: DataFrame, keys, ho
 # ---------------------------------------------------------------- tuning
 
 GRID = {
-    # Candidate values of the boosted-tree search: rounds, depth, step, row and
-    # column sampling rates and the minimum rows per leaf (1,728 settings).
-    "n_estimators": [50, 100, 200, 300],
+    # Values that the search for boosted-tree settings draws from: 1,728 settings.
+    "trees": [50, 100, 200, 300],
     "max_depth": [3, 5, 7, 10],
     "learning_rate": [0.01, 0.05, 0.1, 0.2],
-    "subsample": [0.6, 0.8, 1.0],
-    "colsample_bytree": [0.6, 0.8, 1.0],
+    "row_share": [0.6, 0.8, 1.0],
+    "column_share": [0.6, 0.8, 1.0],
     "min_child_weight": [1, 3, 5],
 }
+CANDIDATES = 20
+#: Parts into which the settings of a ticker are dealt, so that few tickers still fill a cluster.
+PARTS = 4
 
 
-def sample_candidates(n_iter: int = 20, seed: int = SEED) -> list[dict]:
-    """n_iter distinct settings drawn from the grid without replacement (seeded)."""
-    names = list(GRID)
-    sizes = [len(GRID[k]) for k in names]
-    total = int(np.prod(sizes))
-    picks = random.Random(seed).sample(range(total), min(n_iter, total))
-    out = []
-    for p in picks:
-        c = {}
-        for k, sz in zip(reversed(names), reversed(sizes)):
-            c[k] = GRID[k][p % sz]
-            p //= sz
-        out.append(dict(reversed(list(c.items()))))
-    return out
-
-
-def mllib_params(c: dict) -> dict:
-    """Map a boosted-tree setting onto MLlib's GBT parameters."""
-    return {
-        "maxIter": int(c["n_estimators"]), "maxDepth": int(c["max_depth"]), "stepSize": float(c["learning_rate"]),
-        "subsamplingRate": float(c["subsample"]), "featureSubsetStrategy": str(c["colsample_bytree"]),
-        "minInstancesPerNode": int(c["min_child_weight"]),
-    }
-
-
-def labelled_rows_for_refit(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every complete feature row with a label, for refitting a chosen setting."""
-    return features.filter("complete").select("ticker", "date", *FEATURE_COLUMNS).join(labels, ["ticker", "date"]).filter(
-        F.col("label").isNotNull()
-    )
+def candidates(n: int = CANDIDATES, seed: int = trees.SEED) -> list[trees.Boosting]:
+    """n different settings of the grid, chosen by a seeded draw."""
+    every = list(product(*GRID.values()))
+    return [replace(TREES["boosted_trees"], **dict(zip(GRID, values, strict=True))) for values in random.Random(seed).sample(every, min(n, len(every)))]
+
+
+def search_errors(train: DataFrame, settings: list[trees.Boosting], gap: int = VIEW_HORIZON, k: int = CV_FOLDS) -> DataFrame:
+    """(ticker, setting, cv_mse): each setting's squared error, averaged over a ticker's time folds.
+
+    `train`: ticker, date, label and features of training rows only.  The last `gap` rows before a
+    fold's test rows train nothing; folds left with fewer than MIN_TRAIN_ROWS don't count, and
+    tickers without any fold have no rows.  Settings that differ only in their trees share one fit.
+    """
+    alike: dict[trees.Boosting, dict[int, list[int]]] = {}
+    for i, s in enumerate(settings):
+        alike.setdefault(replace(s, trees=0), {}).setdefault(s.trees, []).append(i)
+    # The slowest fits go first and to different parts.
+    fits = sorted(alike.items(), key=lambda fit: -max(fit[1]) * fit[0].max_depth)
+
+    def search(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = _values(pdf.sort_values("date", kind="stable"))
+        folds = [(start, end) for start, end in fold_bounds(len(y), k) if start - gap >= MIN_TRAIN_ROWS]
+        errors = np.zeros(len(settings))
+        own = fits[key[1]::PARTS]
+        for start, end in folds:
+            rows = np.arange(start - gap)
+            codes = trees.binned(x[:end], rows)
+            for common, stages in own:
+                for n, guess in trees.boost(codes, y[:end], rows, common, tuple(stages))[0].items():
+                    errors[stages[n]] += np.mean((y[start:end] - guess[start:]) ** 2) / len(folds)
+        rated = [i for _, stages in own for same in stages.values() for i in same] if folds else []
+        return pd.DataFrame({"ticker": key[0], "setting": rated, "cv_mse": errors[rated]})
+
+    rows = train.select("ticker", "date", "label", *FEATURE_COLUMNS).withColumn("part", F.explode(F.array(*map(F.lit, range(PARTS)))))
+    return spread_groups(rows, ["ticker", "part"]).groupBy("ticker", "part").applyInPandas(search, "ticker string, setting int, cv_mse double")
+
+
+def tuned_scores(split: DataFrame, best: DataFrame, settings: list[trees.Boosting]) -> DataFrame:
+    """Scores on the test rows of a ticker's best setting, beside those of the untuned model.
+
+    `split`: ticker, date, role, label and features; `best`: ticker, setting, cv_mse.  Both models
+    are fitted on all training rows.  Tickers with fewer than MIN_TRAIN_ROWS of them, or without
+    test rows, have no rows; those without a setting have the untuned model alone.
+    """
+    plain = TREES["boosted_trees"]
+    names = ["trees", "max_depth", "learning_rate", "row_share", "column_share", "min_child_weight"]
+
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="stable")
+        x, y = _values(pdf)
+        train, test = (np.flatnonzero(pdf["role"] == role) for role in ("train", "test"))
+        out = []
+        if len(train) >= MIN_TRAIN_ROWS and len(test):
+            codes, setting, mse = trees.binned(x, train), pdf["setting"].iloc[0], pdf[["cv_mse", "plain_mse"]].iloc[0]
+            models = {"untuned": (plain, mse["plain_mse"])} | ({} if pd.isna(setting) else {"tuned": (settings[int(setting)], mse["cv_mse"])})
+            for model, (s, cv_mse) in models.items():
+                guess = trees.boost(codes, y, train, s)[0][s.trees]
+                out.append((pdf["ticker"].iloc[0], model, *astuple(s)[:6], cv_mse, len(train), len(test), *fit_metrics(y[test], guess[test])))
+        return pd.DataFrame(out, columns=["ticker", "model", *names, "cv_mse", "n_train", "n_test", "r2", "rmse", "mae"])
+
+    rows = split.filter(F.col("role").isin("train", "test")).select("ticker", "date", "role", "label", *FEATURE_COLUMNS)
+    rows = rows.join(best, "ticker", "left")
+    return _series(rows, "role", "label", "setting", "cv_mse", "plain_mse").groupBy("ticker").applyInPandas(
+        refit, "ticker string, model string, trees int, max_depth int, learning_rate double, row_share double, column_share double, "
+        "min_child_weight int, cv_mse double, n_train long, n_test long, r2 double, rmse double, mae double")
+
+
+def tuned_model_scores(split: DataFrame, n: int = CANDIDATES) -> DataFrame:
+    """Search n settings per ticker on its training rows, refit the best and score it on the test rows."""
+    settings = candidates(n)
+    plain = TREES["boosted_trees"]
+    rated = search_errors(split.filter("role = 'train'"), [*settings, plain])
+    drawn = F.col("setting") < len(settings)
+    best = rated.groupBy("ticker").agg(
+        F.min(F.when(drawn, F.struct("cv_mse", "setting"))).alias("best"),
+        F.min(F.when(~drawn, F.col("cv_mse"))).alias("plain_mse"),
+    ).select("ticker", "best.setting", "best.cv_mse", "plain_mse")
+    return tuned_scores(split, best, settings)
+
+
+def searched_settings(split: DataFrame, n: int = CANDIDATES) -> DataFrame:
+    """Every searched setting of a ticker with its cv_mse and rank; the first setting wins a tie."""
+    settings = candidates(n)
+    names = ["trees", "max_depth", "learning_rate", "row_share", "column_share", "min_child_weight"]
+    table = split.sparkSession.createDataFrame([(i, *astuple(s)[:6]) for i, s in enumerate(settings)], ["setting", *names])
+    rank = F.row_number().over(Window.partitionBy("ticker").orderBy("cv_mse", "setting"))
+    rated = search_errors(split.filter("role = 'train'"), settings)
+    return rated.join(F.broadcast(table), "setting").select("ticker", rank.alias("rank"), *names, "cv_mse")

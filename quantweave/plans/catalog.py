@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -489,75 +488,12 @@ def _models():
     return Mo
 
 
-def _labels(prices: DataFrame, horizon: int, keys=("ticker",)) -> DataFrame:
-    keys = list(keys)
-    return prices.select(*keys, "date", I.forward_label(keys, horizon).alias("label"))
-
-
-def _fold_scores(x: Inputs, models=None):
-    Mo = _models()
-    folds = _forecast().expanding_cv_folds(x.features, 5, 5)
-    return Mo.model_fold_scores(folds, x.features, _labels(x.prices, 5), models or Mo.MODELS)
-
-
-def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Four model families per ticker over expanding time folds: mean RMSE, MAE and R squared."""
-    return _models().model_comparison(_fold_scores(Inputs(spark, folder)))
-
-
-def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Model families ranked per ticker by mean out-of-sample R squared."""
-    return _models().model_leaderboard(model_comparison(spark, folder))
-
-
-def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
-    """Importances of the tree models fitted on each ticker's last training fold."""
-    x = Inputs(spark, folder)
-    folds = _forecast().expanding_cv_folds(x.features, 5, 5)
-    return _models().last_fold_importances(folds, x.features, _labels(x.prices, 5), spark)
-
-
-def top_features(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
-    """The k most important features of each tree model."""
-    return _models().top_features(feature_importances(spark, folder), k)
-
-
-def _newest_complete(features: DataFrame, keys=("ticker",)) -> DataFrame:
+def newest_complete(features: DataFrame, keys=("ticker",)) -> DataFrame:
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.col("date").desc())
     return features.filter("complete").withColumn("_rk", F.row_number().over(w)).filter("_rk = 1").drop("_rk")
 
 
-def return_forecast(spark: SparkSession, folder: str, horizon: int = 60) -> DataFrame:
-    """Per ticker and model family: the forecast h-row return of the newest feature row.
-
-    Models train on the chronological split's training rows; `confidence` is
-    the test-row R squared clipped to [0.05, 1].
-    """
-    Mo = _models()
-    x = Inputs(spark, folder)
-    split = _forecast().chronological_split(x.features, horizon)
-    rows = split.filter(F.col("role").isin("train", "test")).select(
-        "ticker", F.lit(0).alias("group"), "date", "role", "label", *I.FEATURE_COLUMNS)
-    score = _newest_complete(x.features).select(
-        "ticker", F.lit(0).alias("group"), "date", F.lit("score").alias("role"),
-        F.lit(None).cast("double").alias("label"), *I.FEATURE_COLUMNS)
-    rows = rows.unionByName(score)
-    preds = {"linear": Mo.linear_predictions(rows), "random_forest": Mo.tree_predictions(rows, "random_forest", [0])}
-    gb = Mo.tree_predictions(rows, "gradient_boosting", [0])
-    preds["gradient_boosting"], preds["xgboost"] = gb, gb
-    out = None
-    for model, p in preds.items():
-        m = Mo.fold_metrics(p.filter(F.col("role") == "test"), ["ticker"])
-        s = p.filter(F.col("role") == "score").select("ticker", "date", "prediction")
-        r = s.join(m, "ticker", "left").select(
-            "ticker", F.lit(model).alias("model"), "date", "prediction", "r2",
-            F.coalesce(F.least(F.greatest("r2", F.lit(0.05)), F.lit(1.0)), F.lit(0.05)).alias("confidence"),
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
-
-
 def _window_views(spark: SparkSession, x: Inputs, windows: DataFrame) -> DataFrame:
     """Linear-model views per (window_id, ticker) from each window's own training prices."""
     from quantweave.operators import evaluation as E
@@ -574,7 +510,7 @@ def _window_views(spark: SparkSession, x: Inputs, windows: DataFrame) -> DataFra
         .join(r.groupBy(*keys).agg((F.avg("ret") * 252).alias("_m")), keys, "left")
         .select(*keys, F.coalesce(clip(F.col("_m"), -0.30, 0.30), F.lit(0.08)).alias("prior"))
     )
-    views = _models().linear_views(split, _newest_complete(feats, keys), prior, keys)
+    views = _models().linear_views(split, newest_complete(feats, keys), prior, keys)
     return views.join(windows.select("window_id", "rebalance_date"), "window_id")
 
 
@@ -602,68 +538,12 @@ def trading_signals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     prior = look.select("ticker").distinct().join(
         r.groupBy("ticker").agg((F.avg("ret") * 252).alias("_m")), "ticker", "left"
     ).select("ticker", F.coalesce(clip(F.col("_m"), -0.30, 0.30), F.lit(0.08)).alias("prior"))
-    views = _models().linear_views(split, _newest_complete(feats), prior, ["ticker"])
+    views = _models().linear_views(split, newest_complete(feats), prior, ["ticker"])
     trend = I.trend_snapshot(look, d - dt.timedelta(days=1))
     out = _views().signals(trend, views)
     return out.join(views.select("ticker", "source"), "ticker")
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, n_iter: int = 20, horizon: int = 5) -> DataFrame:
-    """Random search over boosted-tree settings with expanding time folds; refit the best.
-
-    Candidates are a seeded sample of the 1,728-setting grid; each is scored
-    by its mean over folds of the test mean squared error (one pooled fit per
-    fold, all candidate-fold fits running as concurrent Spark jobs), and the
-    best is refitted on every labelled row.  One row per candidate, the
-    chosen one flagged, with the refit's training-row count.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    Mo = _models()
-    x = Inputs(spark, folder)
-    folds = _forecast().expanding_cv_folds(x.features, horizon, 5)
-    rows = Mo._fold_rows(folds, x.features, _labels(x.prices, horizon)).persist()
-    fold_ids = [r[0] for r in rows.select("group").distinct().collect()]
-    cands = Mo.sample_candidates(n_iter)
-
-    data = Mo._assemble(rows).persist()
-
-    def fold_sse(job):
-        c, g = job
-        part = data.filter(F.col("group") == g)
-        model = Mo.tree_estimator("gradient_boosting", **Mo.mllib_params(c)).fit(part.filter(F.col("role") == "train"))
-        err = model.transform(part.filter(F.col("role") != "train")).select(
-            F.sum((F.col("label") - F.col("prediction")) ** 2).alias("sse"), F.count("*").alias("n")).first()
-        return err["sse"] or 0.0, err["n"] or 0
-
-    # Every (candidate, fold) fit is an independent Spark job; run them concurrently.
-    jobs = [(c, g) for c in cands for g in fold_ids]
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        results = list(pool.map(fold_sse, jobs))
-    mses = []
-    for i in range(len(cands)):
-        chunk = [sse / n for sse, n in results[i * len(fold_ids):(i + 1) * len(fold_ids)] if n]
-        mses.append(sum(chunk) / len(chunk) if chunk else None)
-    data.unpersist()
-    best = int(np.nanargmin([m if m is not None else np.inf for m in mses]))
-    full = Mo._assemble(Mo.labelled_rows_for_refit(x.features, _labels(x.prices, horizon)))
-    refit = Mo.tree_estimator("gradient_boosting", **Mo.mllib_params(cands[best])).fit(full)
-    n_rows = full.count()
-    table = [
-        (i + 1, c["n_estimators"], c["max_depth"], float(c["learning_rate"]), float(c["subsample"]),
-         float(c["colsample_bytree"]), c["min_child_weight"], float(m) if m is not None else None,
-         i == best, n_rows if i == best else None, int(refit.getNumTrees) if i == best else None)
-        for i, (c, m) in enumerate(zip(cands, mses))
-    ]
-    rows.unpersist()
-    return spark.createDataFrame(
-        table,
-        "candidate int, n_estimators int, max_depth int, learning_rate double, subsample double, "
-        "colsample_bytree double, min_child_weight int, mean_mse double, best boolean, "
-        "refit_rows long, refit_trees int",
-    )
-
-
 # ------------------------------------------------------------------ pipelines
 
 def _backtest():
@@ -771,7 +651,7 @@ def _range_views(x: Inputs, start, end) -> DataFrame:
     prior = p.select("ticker").distinct().join(
         r.groupBy("ticker").agg((F.avg("ret") * 252).alias("_m")), "ticker", "left"
     ).select("ticker", F.coalesce(clip(F.col("_m"), -0.30, 0.30), F.lit(0.08)).alias("prior"))
-    return _models().linear_views(split, _newest_complete(feats), prior, ["ticker"])
+    return _models().linear_views(split, newest_complete(feats), prior, ["ticker"])
 
 
 def _cap_prior_over(x: Inputs, start, end) -> DataFrame:
