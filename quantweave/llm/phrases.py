@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantweave.llm import blocks as B
 from quantweave.llm import words as W
-from quantweave.llm.tables import keep, read
+from quantweave.llm.tables import keep, read, written
 
 LONGEST = 5
 LEAST = 100
@@ -21,7 +22,9 @@ SLICE_BYTES = 8 << 20
 BUCKET_BYTES = 16 << 20
 #: Base-2 logarithms of the bits of a filter: at most (32 MB), and of one of its segments.
 MOST_BITS, SEGMENT_BITS = 28, 16
-RELATION = "codes binary, near binary, groups binary, left binary, right binary"
+RELATION = "codes binary, near binary, groups binary, named binary"
+#: What is told of a group by the first row of a task that has it: a word's class and text, or the groups it joins.
+WORDS, PARTS = "langs array<string>, words array<string>", "left binary, right binary"
 #: Added to the hash of a text's class, this stands for all words of the class.
 ALL_WORDS = np.uint64(0xA0761D6478BD642F)
 
@@ -70,14 +73,18 @@ class Occurrences:
         at = np.flatnonzero(keep)
         return Occurrences(self.group[at], np.append(self.near[at[:-1]] & (np.diff(at) == 1), False)[: len(at)]), at
 
-    def row(self, left: np.ndarray, right: np.ndarray) -> list[bytes]:
-        """As a row of the relation: places in the sorted distinct groups, and the parts of each group.
+    def row(self, met: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """As a row of the relation: places in the sorted distinct groups, these groups, and the new ones.
 
-        Occurrences without a neighbour can't grow, so only their group stays.
+        Occurrences without a neighbour can't grow, so only their group stays.  `met` are the sorted
+        groups of earlier rows; the other results are `met` with the new groups, and the place of
+        each new group's first occurrence.
         """
         groups, first, codes = np.unique(self.group, return_index=True, return_inverse=True)
+        new = B.found(groups, met) < 0
         grows = self.near | np.append(False, self.near[:-1])[: len(self.near)]
-        return [codes[grows].astype("<u4").tobytes(), np.packbits(self.near[grows]).tobytes(), *(x.astype("<u8").tobytes() for x in (groups, left[first], right[first]))]
+        cells = [codes[grows].astype("<u4").tobytes(), np.packbits(self.near[grows]).tobytes(), groups.tobytes(), groups[new].tobytes()]
+        return cells, np.sort(np.concatenate([met, groups[new]])), first[new]
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, row: int) -> Occurrences:
@@ -85,30 +92,49 @@ class Occurrences:
         return cls(groups[codes], np.unpackbits(near, count=len(codes)).astype(bool))
 
 
-def counted(groups: DataFrame, least: int) -> DataFrame:
-    """Groups (id long, n long) that occur `least` times or more, from packed counts by bucket."""
-
-    def total(key: tuple, table: pa.Table) -> pa.Table:
-        once, more, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[c]]) for c, kind in (("once", "<u8"), ("more", "<u8"), ("counts", "<u4")))
-        values, n = B.totals(np.concatenate([once, more]), np.concatenate([np.ones(len(once), np.int64), counts]))
-        return pa.table([pa.array(values[n >= least].view(np.int64)), pa.array(n[n >= least])], ["id", "n"])
-
-    return keep(groups.groupBy("bucket").applyInArrow(total, "id long, n long"))
+MESSAGE = "bucket long, width int, once binary, more binary, counts binary"
 
 
 def message(values: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Counts of sorted groups, a row for each bucket; most groups occur once, so their count is left out."""
-    edges = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
-    cuts = np.append(np.searchsorted(values, edges), len(values))
+    """Counts of sorted groups, a row for each bucket.
+
+    Groups go as differences from the one before, in as few bytes as they need.  Most groups
+    occur once, so their count is left out.
+    """
     rows = []
+    for i, a, b in shares(values, buckets):
+        own, n = values[a:b], counts[a:b]
+        steps = [np.diff(x, prepend=np.uint64(0)) for x in (own[n == 1], own[n > 1])]
+        # The first difference is the group itself, so it goes in full.
+        width = (max(int(x[1:].max(initial=0)) for x in steps).bit_length() + 7) // 8 or 1
+        once, more = (x[:1].tobytes() + B.pack(x[1:], width) for x in steps)
+        rows.append((i, width, once, more, n[n > 1].astype("<u4").tobytes()))
+    columns = zip(*rows, strict=True) if rows else [()] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), *[pa.binary()] * 3), strict=True)], [c.split()[0] for c in MESSAGE.split(", ")])
+
+
+def shares(values: np.ndarray, buckets: int) -> Iterator[tuple[int, int, int]]:
+    """Each bucket that has some of the sorted hashes, with the first and after the last of them."""
+    cuts = np.append(np.searchsorted(values, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)), len(values))
     for i in np.flatnonzero(np.diff(cuts)).tolist():
-        own, n = values[cuts[i] : cuts[i + 1]], counts[cuts[i] : cuts[i + 1]]
-        rows.append((i, own[n == 1].tobytes(), own[n > 1].tobytes(), n[n > 1].astype("<u4").tobytes()))
-    columns = zip(*rows, strict=True) if rows else [()] * 4
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), *[pa.binary()] * 3), strict=True)], ["bucket", "once", "more", "counts"])
+        yield i, cuts[i], cuts[i + 1]
 
 
-MESSAGE = "bucket long, once binary, more binary, counts binary"
+def counted(messages: DataFrame, least: int) -> DataFrame:
+    """Groups (id long, n long) that occur `least` times or more in all messages."""
+
+    def groups(cell: pa.Scalar, width: int) -> np.ndarray:
+        data = cell.as_buffer().to_pybytes()
+        return np.cumsum(np.concatenate([np.frombuffer(data[:8], "<u8"), B.unpack(data[8:], width)]), dtype=np.uint64)
+
+    def total(key: tuple, table: pa.Table) -> pa.Table:
+        widths = table["width"].to_pylist()
+        once, more = (np.concatenate([groups(x, w) for x, w in zip(table[c], widths, strict=True)]) for c in ("once", "more"))
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table["counts"]])
+        values, n = B.totals(np.concatenate([once, more]), np.concatenate([np.ones(len(once), np.int64), counts]))
+        return pa.table([pa.array(values[n >= least].view(np.int64)), pa.array(n[n >= least])], ["id", "n"])
+
+    return keep(messages.groupBy("bucket").applyInArrow(total, "id long, n long"))
 
 
 class Filter:
@@ -160,29 +186,55 @@ def count_words(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def keep_words(docs: DataFrame, frequent: Filter) -> DataFrame:
-    """The relation of frequent words; `names` has the class and the text of each, null for all words."""
+    """The relation of frequent words; each class as a whole is a word too, with a null text."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
-    kind = pa.list_(pa.struct([("id", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))
+    texts = pa.list_(pa.string())
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(0, np.uint64)
         for batch in batches:
             for part, found, words, classes in slices(batch):
                 found, at = found.only(sent.value.passes(found.group))
-                groups, first = np.unique(found.group, return_index=True)
-                owner = np.searchsorted(words.bounds, at[first], "right") - 1
-                langs, data = part.column(1).to_pylist(), words.data.tobytes()
-                spans = zip(words.starts[at[first]].tolist(), words.ends[at[first]].tolist(), strict=True)
-                names = [(i, langs[d], data[a:b].decode("utf-8", "replace")) for i, d, (a, b) in zip(groups.view(np.int64).tolist(), owner.tolist(), spans, strict=True)]
+                cells, met, first = found.row(met)
+                first, data = at[first], words.data.tobytes()
+                own = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
                 kinds, one = np.unique(classes, return_index=True)
-                names += [(i, langs[d], None) for i, d in zip(W.mix(kinds + ALL_WORDS).view(np.int64).tolist(), one.tolist(), strict=True)]
-                yield relation([found.row(found.group, found.group)], pa.array([names], kind))
+                cells[3] += W.mix(kinds + ALL_WORDS).tobytes()
+                owner = np.concatenate([np.searchsorted(words.bounds, first, "right") - 1, one])
+                langs = part.column(1).take(pa.array(owner)).to_pylist()
+                yield relation(cells, WORDS, pa.array([langs], texts), pa.array([own + [None] * len(one)], texts))
 
-    return keep(docs.mapInArrow(select, f"{RELATION}, names array<struct<id: bigint, lang: string, word: string>>"))
+    return written(docs.mapInArrow(select, f"{RELATION}, {WORDS}"), "words")
 
 
-def relation(rows: list[list[bytes]], *more: pa.Array) -> pa.RecordBatch:
-    names = [c.split()[0] for c in RELATION.split(", ")]
-    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.binary()) for c in zip(*rows, strict=True)), *more], [*names, *["names"] * len(more)])
+def relation(cells: list[bytes], more: str, *columns: pa.Array) -> pa.RecordBatch:
+    names = [c.split()[0] for c in f"{RELATION}, {more}".split(", ")]
+    return pa.RecordBatch.from_arrays([*(pa.array([c], pa.binary()) for c in cells), *columns], names)
+
+
+def told(rows: DataFrame, buckets: int, schema: str) -> DataFrame:
+    """What a relation tells of its groups, once for each: `id` and the columns of `schema`."""
+    columns = [c.split()[0] for c in schema.split(", ")][1:]
+
+    def values(cell: pa.Scalar) -> pa.Array:
+        return cell.values if isinstance(cell, pa.ListScalar) else pa.array(np.frombuffer(cell.as_buffer(), "<i8"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for named, *cells in zip(*batch.columns, strict=True):
+                ids = np.frombuffer(named.as_buffer(), "<u8")
+                order = np.argsort(ids)
+                for i, a, b in shares(ids[order], buckets):
+                    own = [pa.array(ids[order[a:b]].view(np.int64)), *(values(c).take(pa.array(order[a:b])) for c in cells)]
+                    yield pa.RecordBatch.from_arrays([pa.array([i]), *(pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), x) for x in own)], ["bucket", "id", *columns])
+
+    def once(key: tuple, table: pa.Table) -> pa.Table:
+        flat = [pc.list_flatten(table[c]) for c in ("id", *columns)]
+        first = pa.array(np.unique(flat[0].to_numpy(), return_index=True)[1])
+        return pa.table([x.take(first) for x in flat], ["id", *columns])
+
+    lists = ", ".join(f"{c.split()[0]} array<{c.split()[1]}>" for c in schema.split(", "))
+    return rows.mapInArrow(deal, f"bucket long, {lists}").groupBy("bucket").applyInArrow(once, schema)
 
 
 def count_longer(rows: DataFrame, buckets: int) -> DataFrame:
@@ -201,25 +253,17 @@ def keep_longer(rows: DataFrame, frequent: Filter) -> DataFrame:
     sent = rows.sparkSession.sparkContext.broadcast(frequent)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met = np.zeros(0, np.uint64)
         for batch in batches:
             for i in range(len(batch)):
                 shorter = Occurrences.of(batch, i)
-                found, first = shorter.longer()
+                found, begin = shorter.longer()
                 found, at = found.only(sent.value.passes(found.group))
-                yield relation([found.row(shorter.group[first[at]], shorter.group[first[at] + 1])])
-
-    return keep(rows.select("codes", "near", "groups").mapInArrow(select, RELATION))
-
-
-def parts(rows: DataFrame) -> DataFrame:
-    """Each group of a relation (id) with the groups that it joins (left, right)."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(batch.column(c)[i].as_buffer(), "<i8")) for c in range(3)], ["id", "left", "right"])
+                cells, met, first = found.row(met)
+                left = begin[at[first]]
+                yield relation(cells, PARTS, *(pa.array([shorter.group[x].tobytes()]) for x in (left, left + 1)))
 
-    return rows.select("groups", "left", "right").mapInArrow(unpack, "id long, left long, right long").dropDuplicates(["id"])
+    return written(rows.select("codes", "near", "groups").mapInArrow(select, f"{RELATION}, {PARTS}"), "groups")
 
 
 def cut_score(words: int) -> Column:
@@ -258,8 +302,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     frequent = counted(count_words(docs, buckets), least)
     rows = keep_words(docs, Filter(frequent))
-    names = rows.select(F.inline("names")).groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
-    known = keep(frequent.join(names, "id"))
+    known = keep(frequent.join(told(rows.select("named", "langs", "words"), buckets, "id bigint, lang string, word string"), "id"))
     total = known.where("word is null").select("lang", F.col("n").alias("total"))
     level = known.where("word is not null").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
     levels = []
@@ -267,7 +310,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
         frequent = counted(count_longer(rows, buckets), least)
         rows = keep_longer(rows, Filter(frequent))
         left, right = (level.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in cs)) for side, cs in (("left", ["lang", "phrase", "firsts"]), ("right", ["last", "lasts"])))
-        joined = frequent.join(parts(rows), "id").join(left, "left").join(right, "right")
+        links = told(rows.select("named", "left", "right"), buckets, "id bigint, left bigint, right bigint")
+        joined = frequent.join(links, "id").join(left, "left").join(right, "right")
         level = keep(joined.select("id", "left", "right", F.col("left_lang").alias("lang"), F.concat_ws(" ", "left_phrase", "right_last").alias("phrase"), F.col("right_last").alias("last"), F.concat("left_firsts", F.array("n")).alias("firsts"), F.concat("right_lasts", F.array("n")).alias("lasts"), F.col("n").alias("a")))
         levels.append(level)
     found = None

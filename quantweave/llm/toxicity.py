@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ PRINTS = 8
 #: Terms that more than this share of the examples have are compared as dense rows.
 COMMON = 0.05
 BATCH = 256
+#: Examples whose votes without their own label show how surely votes tell the labels apart.
+TRIALS = 2000
 SLICE_BYTES = 2 << 20
 THRESHOLD = 0.7
 
@@ -94,6 +97,7 @@ class Examples:
     def __init__(self, terms: np.ndarray, weights: np.ndarray, ids: np.ndarray, labels: np.ndarray, prints: np.ndarray, at: np.ndarray, weight: np.ndarray, sizes: np.ndarray, share: float, unknown: float):
         first = np.argsort(ids)
         self.terms, self.weights, self.share, self.unknown = terms, weights, share, unknown
+        self.slope, self.level, self.sent = 1.0, 0.0, None
         self.ids, self.labels, self.prints = ids[first], labels[first], prints[first]
         self.cuts = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(terms)))])
         self.owner, self.weight = np.empty(len(at), np.int32), np.empty(len(at), np.float32)
@@ -105,6 +109,15 @@ class Examples:
             place = slice(self.cuts[low], self.cuts[low] + len(mine))
             self.owner[place], self.weight[place] = owner[mine], weight[mine]
 
+    def shared(self, spark: SparkSession) -> Broadcast:
+        """These examples on all executors, sent once however many tables are scored."""
+        if self.sent is None:
+            self.sent = spark.sparkContext.broadcast(self)
+        return self.sent
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"sent": None}
+
     def common(self) -> tuple[np.ndarray, np.ndarray]:
         """Row of every term among the common ones, or -1, and these rows: weights by example."""
         often = np.flatnonzero(np.diff(self.cuts) > COMMON * len(self.ids))
@@ -131,8 +144,14 @@ class Examples:
             out[i] += np.bincount(self.owner[entries], self.weight[entries] * np.repeat(weight[a:b][~often[a:b]], size), len(self.ids))
         return out
 
-    def score(self, cosines: np.ndarray) -> tuple[float, list]:
-        """Toxic share of the votes, and the neighbours: the highest cosines above 0, ties to the first."""
+    def score(self, cosines: np.ndarray, own) -> tuple[float, list]:
+        """Calibrated toxic share of the votes, and the neighbours: the highest cosines above 0, ties to the first.
+
+        The example that is the text itself, by its id `own`, has no vote, so no label scores itself.
+        """
+        at = np.searchsorted(self.ids, own) if isinstance(own, int) else len(self.ids)
+        if at < len(self.ids) and self.ids[at] == own:
+            cosines[at] = 0
         near = np.flatnonzero(cosines > 0)
         if len(near) > NEIGHBOURS:
             near = near[cosines[near] >= np.partition(cosines[near], -NEIGHBOURS)[-NEIGHBOURS]]
@@ -141,7 +160,24 @@ class Examples:
         alike = (self.prints[near][:, None] == self.prints[near]).sum(2) > PRINTS // 2
         power = np.where(np.tril(alike, -1).any(1), 0, cosine**2)
         evidence = [{"id": i, "cosine": c, "toxic": t} for i, c, t in zip(self.ids[near].tolist(), cosine.tolist(), self.labels[near].tolist(), strict=True)]
-        return float((power @ self.labels[near] + PRIOR * self.share) / (power.sum() + PRIOR)), evidence
+        votes = float((power @ self.labels[near] + PRIOR * self.share) / (power.sum() + PRIOR))
+        return self.calibrated(votes) if len(near) else votes, evidence
+
+    def calibrated(self, votes: float) -> float:
+        """The probability of a toxic label behind a share of votes."""
+        if not 0 < votes < 1:
+            return votes
+        return float(1 / (1 + (1 / votes - 1) ** self.slope * np.exp(-self.level)))
+
+    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
+        """Fit the logistic curve from votes to labels, by Newton steps with a weak pull to leave votes as they are."""
+        inside = (votes > 0) & (votes < 1)
+        x = np.column_stack([np.log(votes[inside] / (1 - votes[inside])), np.ones(inside.sum())])
+        line, start = np.array([1.0, 0.0]), np.array([1.0, 0.0])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+            line = line - np.linalg.solve((x.T * (p * (1 - p))) @ x + np.eye(2), x.T @ (p - labels[inside]) + line - start)
+        self.slope, self.level = max(float(line[0]), 0.1), float(line[1])
 
 
 def fingerprints(texts: pa.Array) -> list[list[int]]:
@@ -192,7 +228,11 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
     sizes = pa.compute.binary_length(rows["terms"]).to_numpy() // 4
     at, weight = joined(rows["terms"], np.int32), joined(rows["weights"], np.float32)
     rows = rows.select(["id", "label", "prints"])
-    return Examples(terms, weights, rows["id"].to_numpy(), rows["label"].to_numpy(), np.array(rows["prints"].to_pylist(), np.int64).reshape(-1, PRINTS), at, weight, sizes, toxic / max(total, 1), unknown)
+    found = Examples(terms, weights, rows["id"].to_numpy(), rows["label"].to_numpy(), np.array(rows["prints"].to_pylist(), np.int64).reshape(-1, PRINTS), at, weight, sizes, toxic / max(total, 1), unknown)
+    trials = labelled.where(F.pmod(F.xxhash64("id", F.lit("trial")), F.lit(max(total, 1))) < TRIALS)
+    votes = score_toxicity(trials, found, "id").select("id", "score").join(F.broadcast(chosen), "id").select("score", "label").toPandas().astype(float)
+    found.calibrate(votes["score"].to_numpy(), votes["label"].to_numpy())
+    return found
 
 
 def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -200,21 +240,28 @@ def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", tex
 
     The NEIGHBOURS examples of highest cosine over all terms vote with their squared cosine,
     near copies of one another once, beside PRIOR votes for the toxic share of the examples.
+    A text that is an example itself, by its key, has no vote on itself.  The share of toxic votes
+    becomes a probability by a curve fitted to examples that were scored in the same way.
     A text that has no term of any example, an empty and a null one included, gets that share.
 
     Returns one row per input row: `key`, score (0 to 1) and evidence, the neighbours with
     their cosines and labels.  Other columns are not read.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    sent, curve = examples.shared(docs.sparkSession), (examples.slope, examples.level)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
+        examples = sent.value
+        examples.slope, examples.level = curve
         common = examples.common()
         for batch in batches:
             _, offsets = W.text_bytes(batch.column(1))
             for a, b in W.slices(offsets, SLICE_BYTES):
                 at, weight, bounds = vectors(batch.column(1).slice(a, b - a), examples.terms, examples.weights, examples.unknown)
-                own = [examples.score(x) for i in range(0, b - a, BATCH) for x in examples.cosines(at, weight, bounds[i : i + BATCH + 1], common)]
+                keys = batch.column(0).slice(a, b - a).to_pylist()
+                cosines = (x for i in range(0, b - a, BATCH) for x in examples.cosines(at, weight, bounds[i : i + BATCH + 1], common))
+                own = [examples.score(x, key) for x, key in zip(cosines, keys, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([s for s, _ in own], pa.float64()), pa.array([e for _, e in own], kind)], ["id", "score", "evidence"])
 
     out = docs.mapInArrow(score, f"id {docs.schema[0].dataType.simpleString()}, score double, evidence array<struct<id: bigint, cosine: double, toxic: int>>")

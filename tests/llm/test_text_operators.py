@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -117,6 +118,34 @@ def test_toxic_texts_are_found_by_their_neighbours(spark):
     assert got[900] == got[901] == pytest.approx(0.25)
 
 
+def test_an_examples_label_has_no_say_in_its_own_score(spark):
+    # Made-up words and random labels: nothing but an example's own label could tell them apart.
+    rng = random.Random(13)
+    neutral = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    rows = [(i, " ".join(rng.choices(neutral, k=40)), rng.randint(0, 1)) for i in range(600)]
+    table = spark.createDataFrame(rows, "id long, text string, label int")
+    examples = toxicity.learn(table.select("id", "text"), table.select("id", "label"))
+    got = {r.id: r for r in toxicity.score_toxicity(table.select("id", "text"), examples, "id").collect()}
+    means = [np.mean([got[i].score for i, _, label in rows if label == k]) for k in (0, 1)]
+    assert abs(means[0] - means[1]) < 0.1
+    assert not any(e.id == i for i, r in got.items() for e in r.evidence)
+
+
+def test_neighbours_equal_all_pairs(spark):
+    # Made-up words; cosines by the same weights, one pair at a time.
+    rng = random.Random(14)
+    neutral = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(200)]
+    rows = [(i, " ".join(rng.choices(neutral, k=rng.randint(1, 60))), int(i % 5 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "id long, text string, label int")
+    examples = toxicity.learn(table.where("id < 200").select("id", "text"), table.select("id", "label"))
+    at, weight, bounds = toxicity.vectors(pa.array([t for _, t, _ in rows]), examples.terms, examples.weights, examples.unknown)
+    sparse = [dict(zip(at[a:b].tolist(), weight[a:b].tolist(), strict=True)) for a, b in zip(bounds, bounds[1:], strict=False)]
+    for r in toxicity.score_toxicity(table.select("id", "text"), examples, "id").collect():
+        pairs = [sum(w * sparse[e].get(t, 0) for t, w in sparse[r.id].items()) for e in range(200) if e != r.id]
+        want = sorted(filter(None, pairs), reverse=True)[: toxicity.NEIGHBOURS]
+        assert [e.cosine for e in r.evidence] == pytest.approx(want, abs=1e-5)
+
+
 def test_one_toxic_word_does_not_decide_on_a_long_text(spark):
     # Made-up insults among made-up neutral words.
     rng = random.Random(6)
