@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before kept and returns their table again;
 the last returns the pieces of the packed sequences.  `run` writes every stage's result
 to the shared checkpoint folder, so a lost executor never replays an earlier stage.
+
+All stages take documents with the columns doc_id and text, and any others, whatever their
+names.  A null or empty text is never rejected; it is packed as an empty document.  Rows that
+repeat are rejected or kept together.  An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +26,28 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that their nearest labelled neighbours call toxic."""
+    """Drop documents that their nearest labelled neighbours call toxic.
+
+    A document's own label has no say in it.  A text without any term of the labelled ones has
+    no neighbours and stays, unless most labels are toxic.
+    """
     examples = toxicity.learn_from_tables(docs, read(spark, folder, "labels"))
     return without(docs, toxicity.score_toxicity(docs, examples).where(F.col("score") >= toxicity.THRESHOLD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep the document with the smallest id of every near-duplicate group; texts without words have no group."""
     return without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that stand in several places; `n_chars` follows the text."""
-    cut = remove_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages that stand in several places; `n_chars`, if there is one, follows the text."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    cut = remove_repeated_passages(docs.toDF(*names), names[docs.columns.index("text")])
+    cut = cut.select(names).toDF(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
