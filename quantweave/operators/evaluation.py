@@ -49,6 +49,17 @@ def rebalance_calendar(
     )
 
 
+def counted_windows(windows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """`windows` with the trading days each trains on and is evaluated on; 0 where there are none.
+
+    Both sides are small: a row per rebalance, and a row per trading day.
+    """
+    inside = F.col("date").between(F.col("train_start"), F.col("eval_end"))
+    days = windows.join(F.broadcast(calendar.select("date")), inside, "left").groupBy(*windows.columns)
+    trains = F.col("date") <= F.col("rebalance_date")
+    return days.agg(F.count(F.when(trains, 1)).alias("n_train_days"), F.count(F.when(~trains, 1)).alias("n_eval_days"))
+
+
 def training_window_assignment(prices: DataFrame, windows: DataFrame) -> DataFrame:
     """Every price row in every window whose training range holds it.
 

@@ -7,6 +7,7 @@ with the documented columns; parameters have keyword defaults.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from quantweave.operators import returns as R
 from quantweave.operators import risk as K
 from quantweave.operators import weights as W
 from quantweave.plans.inputs import Inputs
+from quantweave.session import checkpoint_dir
 from quantweave.sources import quotes as Q
 from quantweave.sources import reference as S
 from quantweave.sources import scans as SC
+from quantweave.sources.splits import split_adjusted
 
 BENCHMARK = "MKX"
 
@@ -31,22 +34,38 @@ def _date(x):
 
 # ------------------------------------------------------------------ sources
 
-def daily_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean price table: one current validated price per ticker and day."""
-    return Inputs(spark, folder).prices
+def daily_prices(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Clean price table: one current validated price per ticker and day, written by year."""
+    return _written(spark, Q.by_year(Q.daily_prices(Inputs(spark, folder).raw.quotes)), table_dir, "daily_prices", ["year"]).drop("year")
 
 
-def quote_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected raw quote with the first rule it breaks."""
-    return Q.quote_quarantine(Inputs(spark, folder).raw.quotes)
+def quote_quarantine(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Every rejected raw quote with the first rule it breaks, written as a table."""
+    return _written(spark, Q.quote_quarantine(Inputs(spark, folder).raw.quotes), table_dir, "quote_quarantine")
 
 
-def security_master(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).master
+def security_master(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """One normalised row per ticker of the security master, written as a table."""
+    return _written(spark, Inputs(spark, folder).master, table_dir, "security_master")
 
 
-def current_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return Inputs(spark, folder).positions
+def current_positions(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Current dollar positions from the statement log, written as a table."""
+    return _written(spark, Inputs(spark, folder).positions, table_dir, "current_positions")
+
+
+def split_adjusted_prices(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Prices without the falls that stock splits leave in feeds without adjusted closes, written by year."""
+    return _written(spark, Q.by_year(split_adjusted(Q.daily_prices(Inputs(spark, folder).raw.quotes))), table_dir, "split_adjusted_prices", ["year"]).drop("year")
+
+
+def _written(spark: SparkSession, df: DataFrame, table_dir: str | None, name: str, partition_by=None) -> DataFrame:
+    """Write `df` as the newest version of the table in `table_dir` and return what was written.
+
+    Without `table_dir` the table goes to a new folder under the session's shared checkpoint folder.
+    """
+    path = table_dir or f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return spark.read.schema(df.schema).parquet(Q.publish(df, path, partition_by))
 
 
 def market_cap_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +326,8 @@ def strategy_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def confidence_blend(spark: SparkSession, folder: str) -> DataFrame:
     x = Inputs(spark, folder)
-    dates = x.rebalances.select(F.col("rebalance_date").alias("D")).distinct()
-    views = S.views_known_at(x.raw.analyst_views, dates, "D")
+    asked = x.rebalances.select(F.col("rebalance_date").alias("D"), "ticker").distinct()
+    views = S.views_known_at(x.raw.analyst_views, asked)
     return _evaluation().confidence_blend(x.rebalances, x.settings, views)
 
 
@@ -751,9 +770,6 @@ def quote_stream_upsert(spark: SparkSession, folder: str, table_dir: str | None
     Without `table_dir` the table and its stream checkpoint go to a new
     folder under the session's shared checkpoint folder.
     """
-    import uuid
-
-    from quantweave.session import checkpoint_dir
     from quantweave.streaming import quotes as QS
 
     base = table_dir or f"{checkpoint_dir(spark).rstrip('/')}/quote-stream-{uuid.uuid4().hex}"

@@ -95,11 +95,15 @@ def write_price_tables(quotes: DataFrame, prices_path: str, quarantine_path: str
     `publish`, so a rerun, or a rerun after a stop, leaves the same visible
     tables and deletes nothing.
     """
-    prices = daily_prices(quotes).withColumn("year", F.year("date"))
-    publish(prices.repartition("year").sortWithinPartitions("ticker", "date"), prices_path, partition_by=["year"])
+    publish(by_year(daily_prices(quotes)), prices_path, partition_by=["year"])
     publish(quote_quarantine(quotes), quarantine_path)
 
 
+def by_year(prices: DataFrame) -> DataFrame:
+    """Prices dealt out for a table partitioned by year, in ticker order; Spark splits years that are large."""
+    return prices.withColumn("year", F.year("date")).hint("rebalance", "year").sortWithinPartitions("ticker", "date")
+
+
 def publish(df: DataFrame, path: str, partition_by=None) -> str:
     """Write `df` as a new version folder under `path`; return the version's path.
 

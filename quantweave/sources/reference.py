@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantweave.functions.columns import clean_ticker, title_case, utc_date
@@ -16,6 +16,8 @@ DEFAULT_SLIPPAGE = 0.001
 DEFAULT_BENCHMARK = "MKX"
 # Market capitalisation assumed for a ticker the security master does not know.
 UNKNOWN_MARKET_CAP = 5e11
+# Of two views, the one that is greater in these columns, from the first on, replaces the other.
+VIEW_ORDER = ["as_of", "submitted_at", "view_id", "view", "confidence", "trend_up"]
 
 
 def security_master(securities: DataFrame) -> DataFrame:
@@ -112,17 +114,18 @@ def valid_views(views: DataFrame) -> DataFrame:
     ).withColumn("ticker", clean_ticker("ticker"))
 
 
-def views_known_at(views: DataFrame, dates: DataFrame, date_col: str = "D") -> DataFrame:
-    """Latest valid view per ticker known at each date of `dates`.
+def views_known_at(views: DataFrame, asked: DataFrame, date_col: str = "D") -> DataFrame:
+    """Latest valid view known at each asked (`date_col`, ticker), which must be distinct; none without one.
 
-    `dates` holds one column `date_col`; the result has one row per
-    (date, ticker).  Known means as_of <= D and the UTC date of submission
-    <= D.  The date set is small (one row per evaluation date), so it is
-    broadcast; the views are ranked per (D, ticker) without look-ahead.
+    Known means as_of <= D and the UTC date of submission <= D.  Views and questions of a ticker stand
+    in one order by the day from which they count, and the best view so far is carried forward.
     """
-    v = valid_views(views).withColumn("_sub", utc_date("submitted_at"))
-    j = v.join(F.broadcast(dates), (F.col("as_of") <= F.col(date_col)) & (F.col("_sub") <= F.col(date_col)))
-    return _latest_view(j, [date_col, "ticker"])
+    view = F.struct(*VIEW_ORDER)
+    known = valid_views(views).select("ticker", F.greatest("as_of", utc_date("submitted_at")).alias("_day"), view.alias("_view"), F.lit(False).alias("_asks"))
+    both = known.unionByName(asked.select("ticker", F.col(date_col).alias("_day"), F.lit(None).alias("_view"), F.lit(True).alias("_asks")))
+    so_far = Window.partitionBy("ticker").orderBy("_day", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    best = both.withColumn("b", F.max("_view").over(so_far)).where(F.col("_asks") & F.col("b").isNotNull())
+    return best.select(F.col("_day").alias(date_col), "ticker", "b.view_id", "b.as_of", "b.view", "b.confidence", "b.trend_up")
 
 
 def current_views(views: DataFrame, as_of) -> DataFrame:
@@ -135,7 +138,7 @@ def current_views(views: DataFrame, as_of) -> DataFrame:
 
 def _latest_view(v: DataFrame, keys) -> DataFrame:
     """Per key: latest as_of, then latest submission, then largest view_id."""
-    best = F.max(F.struct("as_of", "submitted_at", "view_id", "view", "confidence", "trend_up")).alias("b")
+    best = F.max(F.struct(*VIEW_ORDER)).alias("b")
     return v.groupBy(*keys).agg(best).select(
         *keys, "b.view_id", "b.as_of", "b.view", "b.confidence", "b.trend_up"
     )
