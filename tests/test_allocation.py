@@ -183,3 +183,37 @@ def test_sharpe_below_the_risk_free_rate_equals_best_corner():
         cap = 0.9 * np.sqrt(w @ s @ w)
         capped = SV.max_sharpe(s, mu, rf, lo, hi, cap)
         assert capped is None or np.sqrt(capped[0] @ s @ capped[0]) <= cap * (1 + 1e-6)
+
+
+def test_sharpe_below_the_risk_free_rate_equals_a_fine_grid_under_a_cap():
+    """Three members, all returns below the rate, and caps that cut off none, some or all corners."""
+    rng = np.random.default_rng(6)
+    a, b = np.meshgrid(np.linspace(0, 1, 801), np.linspace(0, 1, 801))
+    grid = np.column_stack([a.ravel(), b.ravel(), 1 - a.ravel() - b.ravel()])
+    rf, lo, hi = 0.04, 0.05, 0.8
+    grid = grid[(grid >= lo - 1e-12).all(1) & (grid <= hi + 1e-12).all(1)]
+    solved = 0
+    for _ in range(30):
+        s, mu = np.cov(rng.normal(size=(30, 3)) * rng.uniform(0.05, 0.4, 3), rowvar=False), rng.uniform(-0.3, 0.03, 3)
+        vols = np.sqrt(np.einsum("ij,jk,ik->i", grid, s, grid))
+        for share in (0.2, 0.5, 0.9):
+            cap = float(np.quantile(vols, share))
+            w, status = SV.max_sharpe(s, mu, rf, lo, hi, cap)
+            inside = vols <= cap
+            best = ((grid[inside] @ mu - rf) / vols[inside]).max()
+            assert status == "optimal" and SV.volatility(w, s) <= cap * (1 + 1e-6) and abs(w.sum() - 1) < 1e-9
+            assert (w @ mu - rf) / SV.volatility(w, s) >= best - 1e-6
+            solved += 1
+    assert solved == 90
+
+
+def test_large_portfolios_below_the_rate_are_not_called_optimal():
+    s, mu = _problem(11, 60)
+    mu = -np.abs(mu)
+    cap = 2 * SV.volatility(SV.extreme_return_weights(mu, 0.0, 0.25, True), s)
+    order = np.random.default_rng(1).permutation(60)
+    w, status = SV.max_sharpe(s, mu, 0.04, 0.0, 0.25, cap)
+    assert status == "best_found"
+    turned = SV.max_sharpe(s[np.ix_(order, order)], mu[order], 0.04, 0.0, 0.25, cap)[0]
+    ratio = lambda w, s, mu: (w @ mu - 0.04) / SV.volatility(w, s)
+    assert ratio(w, s, mu) == pytest.approx(ratio(turned, s[np.ix_(order, order)], mu[order]))
