@@ -15,6 +15,8 @@ CONTAINMENT = 0.75
 SKETCH = 16
 #: Items whose sketches are looked for in one pass over the documents.
 ITEMS_AT_ONCE = 2000
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -22,15 +24,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def shingles(text: Column, width: int) -> Column:
-    """Hash of every run of `width` words, which are runs of letters and digits in lower case."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def words(text: Column) -> Column:
+    """Runs of letters and digits in lower case; each character of a script without spaces is a word."""
+    apart = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    return F.filter(F.split(F.lower(apart), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
 
-    def hashes(w: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(w) - width)
-        return F.when(F.size(w) >= width, F.transform(positions, lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width)))))
 
-    return F.coalesce(bind(words, hashes), F.array().cast("array<bigint>"))
+def shingles(text: Column, widths: list[int], whole: bool = False) -> Column:
+    """Hash of every run of so many words; with `whole`, a text with fewer words than that is one run."""
+
+    def runs(w: Column, width: int) -> Column:
+        last = F.size(w) - width
+        # The words that a short text lacks are null, which a hash passes over.
+        last = F.when(F.size(w) > 0, F.greatest(last, F.lit(0))) if whole else F.when(last >= 0, last)
+        hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width))))
+        return F.coalesce(hashes, F.array().cast("array<bigint>"))
+
+    return bind(words(text), lambda w: F.concat(*(runs(w, n) for n in widths)))
 
 
 def sketch(items: Column) -> Column:
@@ -58,19 +68,23 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", width: in
     shingle by shingle.  Sketches of ITEMS_AT_ONCE items at most are held by a task.
 
     `docs` has `key` and text, `items` item_id and text; other columns are not read.
-    Returns `key`, item_id, n_shared, n_shingles (of the item) and containment.  Null texts
-    and items of fewer than `width` words match nothing; rows that repeat give one pair.
+    An item of fewer than `width` words is one shingle of its own length, so it is found word for word.
+
+    Returns `key`, item_id, n_shared, n_shingles (of the item) and containment.  Texts that are
+    null or have no words match nothing; rows that repeat give one pair.
     """
-    known = keep(items.select("item_id", F.array_distinct(shingles(F.col("text"), width)).alias("shingles")).dropDuplicates())
+    length = F.least(F.size(words(F.col("text"))), F.lit(width)).alias("length")
+    known = keep(items.select("item_id", length, F.array_distinct(shingles(F.col("text"), [width], whole=True)).alias("shingles")).dropDuplicates())
     known = keep(known.where(F.size("shingles") > 0).withColumn("sketch", sketch(F.col("shingles"))))
     turns = known.count() // ITEMS_AT_ONCE + 1
     found = []
     for turn in range(turns):
         part = known.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(turns)) == turn)
-        named = sorted({s for row in part.select("sketch").collect() for s in row[0]})
+        rows = part.select("sketch", "length").collect()
+        named, widths = (sorted(set(x)) for x in ([s for row in rows for s in row[0]], [row[1] for row in rows]))
         names = F.from_json(F.lit(str(named)), "array<bigint>")
         wanted = part.select("item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-        own = docs.select(F.col(key).alias("id"), F.explode(_if_overlapping(shingles(F.col("text"), width), names)).alias("shingle"))
+        own = docs.select(F.col(key).alias("id"), F.explode(_if_overlapping(shingles(F.col("text"), widths or [width]), names)).alias("shingle"))
         found.append(own.join(F.broadcast(wanted) if len(named) <= ITEMS_AT_ONCE * SKETCH else wanted, "shingle").groupBy("id", "item_id", "n_shingles").agg(F.countDistinct("shingle").alias("n_shared")))
     pairs = found[0]
     for more in found[1:]:

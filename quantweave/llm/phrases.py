@@ -137,29 +137,29 @@ def counted(messages: DataFrame, least: int) -> DataFrame:
     return keep(messages.groupBy("bucket").applyInArrow(total, "id long, n long"))
 
 
-class Filter:
-    """A bitmap of hashes: it passes every one it was made of, and few others."""
+def marks(groups: DataFrame) -> np.ndarray:
+    """A bitmap for `passes`: it passes all of `groups` (id long), and few others.
 
-    def __init__(self, groups: DataFrame):
-        """The bitmap is made in Spark by segments, and never larger than 2^MOST_BITS bits."""
-        self.bits = min(MOST_BITS, max(SEGMENT_BITS, (64 * groups.count()).bit_length()))
-        shift = np.uint64(64 - self.bits)
+    It is made in Spark by segments, and never has more than 2^MOST_BITS bits.
+    """
+    bits = min(MOST_BITS, max(SEGMENT_BITS, (64 * groups.count()).bit_length()))
+    shift = np.uint64(64 - bits)
+
+    def segment(key: tuple, table: pa.Table) -> pa.Table:
+        own = np.zeros(1 << SEGMENT_BITS, bool)
+        own[(table["id"].to_numpy().view(np.uint64) >> shift) & np.uint64(len(own) - 1)] = True
+        return pa.table([pa.array([key[0].as_py()]), pa.array([np.packbits(own).tobytes()])], ["segment", "marks"])
 
-        def segment(key: tuple, table: pa.Table) -> pa.Table:
-            marks = np.zeros(1 << SEGMENT_BITS, bool)
-            marks[(table["id"].to_numpy().view(np.uint64) >> shift) & np.uint64(len(marks) - 1)] = True
-            return pa.table([pa.array([key[0].as_py()]), pa.array([np.packbits(marks).tobytes()])], ["segment", "marks"])
+    part = F.shiftrightunsigned("id", 64 - bits + SEGMENT_BITS) if bits > SEGMENT_BITS else F.lit(0).cast("long")
+    out = np.zeros((1 << (bits - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
+    for number, own in groups.groupBy(part.alias("segment")).applyInArrow(segment, "segment long, marks binary").collect():
+        out[number] = np.frombuffer(own, np.uint8)
+    return out.ravel()
 
-        part = F.shiftrightunsigned("id", 64 - self.bits + SEGMENT_BITS) if self.bits > SEGMENT_BITS else F.lit(0).cast("long")
-        rows = groups.groupBy(part.alias("segment")).applyInArrow(segment, "segment long, marks binary").collect()
-        self.bytes = np.zeros((1 << (self.bits - SEGMENT_BITS), 1 << (SEGMENT_BITS - 3)), np.uint8)
-        for number, marks in rows:
-            self.bytes[number] = np.frombuffer(marks, np.uint8)
-        self.bytes = self.bytes.ravel()
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - self.bits)
-        return (self.bytes[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(65 - (8 * len(bitmap)).bit_length())
+    return (bitmap[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Occurrences, W.Words, np.ndarray]]:
@@ -185,7 +185,7 @@ def count_words(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(count, MESSAGE)
 
 
-def keep_words(docs: DataFrame, frequent: Filter) -> DataFrame:
+def keep_words(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The relation of frequent words; each class as a whole is a word too, with a null text."""
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
     texts = pa.list_(pa.string())
@@ -194,7 +194,7 @@ def keep_words(docs: DataFrame, frequent: Filter) -> DataFrame:
         met = np.zeros(0, np.uint64)
         for batch in batches:
             for part, found, words, classes in slices(batch):
-                found, at = found.only(sent.value.passes(found.group))
+                found, at = found.only(passes(sent.value, found.group))
                 cells, met, first = found.row(met)
                 first, data = at[first], words.data.tobytes()
                 own = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
@@ -248,7 +248,7 @@ def count_longer(rows: DataFrame, buckets: int) -> DataFrame:
     return rows.select("codes", "near", "groups").mapInArrow(count, MESSAGE)
 
 
-def keep_longer(rows: DataFrame, frequent: Filter) -> DataFrame:
+def keep_longer(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
     """The relation of the frequent groups that join two neighbours of `rows`."""
     sent = rows.sparkSession.sparkContext.broadcast(frequent)
 
@@ -258,7 +258,7 @@ def keep_longer(rows: DataFrame, frequent: Filter) -> DataFrame:
             for i in range(len(batch)):
                 shorter = Occurrences.of(batch, i)
                 found, begin = shorter.longer()
-                found, at = found.only(sent.value.passes(found.group))
+                found, at = found.only(passes(sent.value, found.group))
                 cells, met, first = found.row(met)
                 left = begin[at[first]]
                 yield relation(cells, PARTS, *(pa.array([shorter.group[x].tobytes()]) for x in (left, left + 1)))
@@ -301,14 +301,14 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     docs = docs.select(F.coalesce(text, F.lit("")).alias("text"), name.alias("lang"), F.xxhash64(name).alias("class"))
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
     frequent = counted(count_words(docs, buckets), least)
-    rows = keep_words(docs, Filter(frequent))
+    rows = keep_words(docs, marks(frequent))
     known = keep(frequent.join(told(rows.select("named", "langs", "words"), buckets, "id bigint, lang string, word string"), "id"))
     total = known.where("word is null").select("lang", F.col("n").alias("total"))
     level = known.where("word is not null").select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
     levels = []
     for _ in range(2, longest + 1):
         frequent = counted(count_longer(rows, buckets), least)
-        rows = keep_longer(rows, Filter(frequent))
+        rows = keep_longer(rows, marks(frequent))
         left, right = (level.select(F.col("id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in cs)) for side, cs in (("left", ["lang", "phrase", "firsts"]), ("right", ["last", "lasts"])))
         links = told(rows.select("named", "left", "right"), buckets, "id bigint, left bigint, right bigint")
         joined = frequent.join(links, "id").join(left, "left").join(right, "right")

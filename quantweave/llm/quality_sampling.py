@@ -15,8 +15,6 @@ from quantweave.llm.tables import keep, read, sample
 BUCKETS = 1 << 14
 SHARE = 0.75
 TARGETS = 20_000
-#: n-grams that a text's weight counts for, so that long texts don't outweigh all others.
-EVIDENCE = 50
 SLICE_BYTES = 2 << 20
 
 
@@ -56,9 +54,9 @@ def log_ratio(raw: DataFrame, target: DataFrame) -> np.ndarray:
 def resample(docs: DataFrame, ratio: np.ndarray, share: float = SHARE, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
     """Draw `share` of the rows without replacement, in proportion to their importance weights.
 
-    A text's log weight is its mean log ratio over all its n-grams times EVIDENCE (or the
-    number of n-grams, if lower); 0 for an empty or null text.  The rows with the highest
-    sums of log weight and Gumbel noise are such a draw.  The noise comes from a hash of
+    A text's log weight is the sum of the log ratios of all its n-grams: how much likelier the
+    target model is to write it than the raw one; 0 for an empty or null text.  The rows with the
+    highest sums of log weight and Gumbel noise are such a draw.  The noise comes from a hash of
     `key`, so a repeated run draws the same rows; rows that repeat are drawn together.
 
     Returns `key`, log_weight, priority and selected for every row; other columns are not read.
@@ -71,8 +69,7 @@ def resample(docs: DataFrame, ratio: np.ndarray, share: float = SHARE, key: str
             for a, b in W.slices(offsets, SLICE_BYTES):
                 buckets, bounds = ngram_buckets(batch.column(1).slice(a, b - a))
                 sums = np.concatenate([[0.0], np.cumsum(padded[buckets])])[bounds]
-                n = np.maximum(np.diff(bounds) - 1, 1)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(np.diff(sums) / n * np.minimum(n, EVIDENCE))], ["id", "log_weight"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(np.diff(sums))], ["id", "log_weight"])
 
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)

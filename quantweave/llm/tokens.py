@@ -17,9 +17,9 @@ from quantweave.llm import words as W
 CONTEXT = re.compile("[Σİ]")
 #: Runs of letters, single digits and runs of other characters.
 RUNS = re.compile(r"[^\W\d_]+|[0-9]|(?:[^\w]|_)+")
-#: Distinct words and runs that a worker process remembers at most: about 40 and 200 bytes each, 60 MB in all.
-MOST_WORDS = 1_000_000
-MOST_RUNS = 100_000
+#: Distinct words and runs that a worker process remembers at most: about 40 and 200 bytes each, 30 MB in all.
+MOST_WORDS = 500_000
+MOST_RUNS = 50_000
 
 
 def printable_bytes() -> list[str]:

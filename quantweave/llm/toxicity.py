@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quantweave.llm import blocks as B
 from quantweave.llm import words as W
-from quantweave.llm.tables import read, sample
+from quantweave.llm.tables import keep, read, sample
 
 EXAMPLES = 20_000
 NEIGHBOURS = 15
@@ -23,9 +23,11 @@ PRINTS = 8
 #: Terms that more than this share of the examples have are compared as dense rows.
 COMMON = 0.05
 BATCH = 256
+#: Parts in which the index comes to the driver, so that little of it is held twice.
+PARTS = 8
 #: Examples whose votes without their own label show how surely votes tell the labels apart.
 TRIALS = 2000
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 THRESHOLD = 0.7
 
 
@@ -80,17 +82,6 @@ def vectors(texts: pa.Array, terms: np.ndarray, weights: np.ndarray, unknown: fl
     return at[known].astype(np.int32), weight[known].astype(np.float32), np.concatenate([[0], np.cumsum(known)])[bounds]
 
 
-def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """All values of a binary column, one after the other; copies them once."""
-    out = np.empty(sum(pa.compute.binary_length(column).to_pylist()) // np.dtype(kind).itemsize, kind)
-    end = 0
-    for cell in (x for chunk in column.chunks for x in chunk):
-        values = np.frombuffer(cell.as_buffer(), kind)
-        out[end : end + len(values)] = values
-        end += len(values)
-    return out
-
-
 class Examples:
     """Labelled documents as unit vectors over all their terms, by term."""
 
@@ -100,8 +91,9 @@ class Examples:
         self.slope, self.level, self.sent = 1.0, 0.0, None
         self.ids, self.labels, self.prints = ids[first], labels[first], prints[first]
         self.cuts = np.concatenate([[0], np.cumsum(np.bincount(at, minlength=len(terms)))])
-        self.owner, self.weight = np.empty(len(at), np.int32), np.empty(len(at), np.float32)
-        owner = np.repeat(np.argsort(first).astype(np.int32), sizes)
+        number = np.uint16 if len(ids) < 1 << 16 else np.uint32
+        self.owner, self.weight = np.empty(len(at), number), np.empty(len(at), np.float32)
+        owner = np.repeat(np.argsort(first).astype(number), sizes)
         # A range of terms at a time, so that the order of all entries is never held at once.
         for low in range(0, len(terms), len(terms) // 8 + 1):
             mine = np.flatnonzero((at >= low) & (at < low + len(terms) // 8 + 1))
@@ -110,13 +102,16 @@ class Examples:
             self.owner[place], self.weight[place] = owner[mine], weight[mine]
 
     def shared(self, spark: SparkSession) -> Broadcast:
-        """These examples on all executors, sent once however many tables are scored."""
+        """What `restored` makes examples of again, on all executors; sent once however many tables are scored."""
         if self.sent is None:
-            self.sent = spark.sparkContext.broadcast(self)
+            self.sent = spark.sparkContext.broadcast({k: v for k, v in vars(self).items() if k != "sent"})
         return self.sent
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"sent": None}
+    @classmethod
+    def restored(cls, values: dict, slope: float, level: float) -> Examples:
+        out = cls.__new__(cls)
+        vars(out).update(values, slope=slope, level=level)
+        return out
 
     def common(self) -> tuple[np.ndarray, np.ndarray]:
         """Row of every term among the common ones, or -1, and these rows: weights by example."""
@@ -152,9 +147,8 @@ class Examples:
         at = np.searchsorted(self.ids, own) if isinstance(own, int) else len(self.ids)
         if at < len(self.ids) and self.ids[at] == own:
             cosines[at] = 0
-        near = np.flatnonzero(cosines > 0)
-        if len(near) > NEIGHBOURS:
-            near = near[cosines[near] >= np.partition(cosines[near], -NEIGHBOURS)[-NEIGHBOURS]]
+        least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+        near = np.flatnonzero(cosines >= least if least > 0 else cosines > 0)
         near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
         cosine = cosines[near].astype(float)
         alike = (self.prints[near][:, None] == self.prints[near]).sum(2) > PRINTS // 2
@@ -187,6 +181,21 @@ def fingerprints(texts: pa.Array) -> list[list[int]]:
     return [turned[a:b].min(0).tolist() if b > a else [0] * PRINTS for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
+def gathered(rows: DataFrame) -> tuple[np.ndarray, ...]:
+    """Ids, labels, fingerprints, all terms, their weights, and the number of terms of each example."""
+    count, entries = rows.agg(F.count("*"), F.sum(F.octet_length("terms")) / 4).first()
+    ids, labels, prints, sizes = np.zeros(count, np.int64), np.zeros(count, np.int32), np.zeros((count, PRINTS), np.int64), np.zeros(count, np.int64)
+    at, weight, row, end = np.empty(int(entries or 0), np.int32), np.empty(int(entries or 0), np.float32), 0, 0
+    for part in range(PARTS):
+        for batch in rows.where(F.pmod(F.xxhash64("id"), F.lit(PARTS)) == part).toArrow().to_batches():
+            for i, label, terms, weights, own in zip(*batch.columns, strict=True):
+                size = len(terms.as_buffer()) // 4
+                at[end : end + size], weight[end : end + size] = np.frombuffer(terms.as_buffer(), np.int32), np.frombuffer(weights.as_buffer(), np.float32)
+                ids[row], labels[row], prints[row], sizes[row] = i.as_py(), label.as_py(), own.as_py(), size
+                row, end = row + 1, end + size
+    return ids, labels, prints, at, weight, sizes
+
+
 def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examples:
     """Examples from documents (id long, text) and labels (id long, label 0 or 1); nulls are left out.
 
@@ -224,11 +233,8 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Examp
                 own = [pa.array([x[i:j].tobytes() for i, j in zip(bounds, bounds[1:], strict=False)], pa.binary()) for x in (at, weight)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), *own, pa.array(fingerprints(batch.column(1).slice(a, b - a)), pa.list_(pa.int64()))], ["id", "label", "terms", "weights", "prints"])
 
-    rows = labelled.select("id", "text", "label").mapInArrow(describe, "id long, label int, terms binary, weights binary, prints array<long>").toArrow()
-    sizes = pa.compute.binary_length(rows["terms"]).to_numpy() // 4
-    at, weight = joined(rows["terms"], np.int32), joined(rows["weights"], np.float32)
-    rows = rows.select(["id", "label", "prints"])
-    found = Examples(terms, weights, rows["id"].to_numpy(), rows["label"].to_numpy(), np.array(rows["prints"].to_pylist(), np.int64).reshape(-1, PRINTS), at, weight, sizes, toxic / max(total, 1), unknown)
+    del seen, order
+    found = Examples(terms, weights, *gathered(keep(labelled.select("id", "text", "label").mapInArrow(describe, "id long, label int, terms binary, weights binary, prints array<long>"))), toxic / max(total, 1), unknown)
     trials = labelled.where(F.pmod(F.xxhash64("id", F.lit("trial")), F.lit(max(total, 1))) < TRIALS)
     votes = score_toxicity(trials, found, "id").select("id", "score").join(F.broadcast(chosen), "id").select("score", "label").toPandas().astype(float)
     found.calibrate(votes["score"].to_numpy(), votes["label"].to_numpy())
@@ -252,8 +258,7 @@ def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", tex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
-        examples = sent.value
-        examples.slope, examples.level = curve
+        examples = Examples.restored(sent.value, *curve)
         common = examples.common()
         for batch in batches:
             _, offsets = W.text_bytes(batch.column(1))

@@ -100,9 +100,42 @@ def test_language_model_base_score_and_counts(docs, texts):
 
 def test_benchmark_items_are_found_in_long_texts(spark, docs, texts):
     long = words(texts[-1])
-    items = spark.createDataFrame([(1, " ".join(long[20_000:20_040]).upper()), (2, "not in any text of this test at all"), (3, "a b"), (4, None)], "item_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(long[20_000:20_040]).upper()), (2, "not in any text of this test at all"), (3, "A, b c!"), (4, None), (5, "- ."), (6, "b a")], "item_id long, text string")
     got = decontamination.find_items(docs, items).collect()
-    assert [(r.doc_id, r.item_id, r.containment) for r in got] == [(len(texts) - 1, 1, 1.0)]
+    short = {i for i, t in enumerate(texts) if re.search(r"\ba\W+b\W+c\b", t or "", re.IGNORECASE)}
+    assert {texts.index("a b c"), texts.index("A b  c")} <= short
+    wanted = {(i, 3) for i in short} | {(i, 6) for i, t in enumerate(texts) if re.search(r"\bb\W+a\b", t or "", re.IGNORECASE)}
+    assert {(r.doc_id, r.item_id) for r in got} == {(len(texts) - 1, 1)} | wanted and {r.containment for r in got} == {1.0}
+
+
+def test_items_are_found_like_by_comparing_all_shingles(spark):
+    # Made-up words; each document holds a part of an item, or none.
+    rng = random.Random(16)
+    vocabulary = ["".join(rng.choices("abcdeé", k=rng.randint(2, 6))) for _ in range(60)] + ["日", "本", "語"]
+    items = {i: rng.choices(vocabulary, k=rng.choice([1, 3, 4, 5, 8, 30, 60])) for i in range(25)}
+    docs = {}
+    for i in range(200):
+        item = items[i % 25]
+        docs[i] = rng.choices(vocabulary, k=15) + item[: max(1, int(len(item) * rng.uniform(0.5, 1)))] + rng.choices(vocabulary, k=15)
+    rows = lambda table: [(i, " ".join(w).replace("日 本 語", "日本語")) for i, w in table.items()]
+    runs = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    want = set()
+    for d, w in docs.items():
+        for i, own in items.items():
+            n = min(5, len(own))
+            if len(runs(own, n) & runs(w, n)) >= 0.75 * len(runs(own, n)):
+                want.add((d, i))
+    got = decontamination.find_items(spark.createDataFrame(rows(docs), "doc_id long, text string"), spark.createDataFrame(rows(items), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
+def test_an_importance_weight_is_the_ratio_of_the_models(spark):
+    # By hand: every n-gram's log ratio, added up, however long the text.
+    ratio = np.random.default_rng(1).normal(size=quality_sampling.BUCKETS)
+    texts = [None, "", "one", "one two " * 400]
+    got = {r.doc_id: r.log_weight for r in quality_sampling.resample(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ratio).collect()}
+    buckets = lambda t: quality_sampling.ngram_buckets(pa.array([t]))[0]
+    assert got == {i: pytest.approx(sum(ratio[b] for b in buckets(t) if b < len(ratio))) if t else 0 for i, t in enumerate(texts)}
 
 
 def test_toxic_texts_are_found_by_their_neighbours(spark):
