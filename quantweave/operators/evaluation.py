@@ -16,6 +16,7 @@ from quantweave.functions.columns import clip
 from quantweave.functions.scalars import with_scalars
 from quantweave.operators import risk as K
 from quantweave.operators.calendar import day_lookup, expand_trading_dates
+from quantweave.operators.views import running_return_sums, sums_before
 
 SNAPSHOT = ["portfolio_id", "strategy", "rebalance_date"]
 
@@ -71,18 +72,22 @@ def training_window_assignment(prices: DataFrame, windows: DataFrame) -> DataFra
     return j.select("window_id", "ticker", "date", "price")
 
 
-def historical_prior(returns: DataFrame, members: DataFrame, windows: DataFrame, default: float = 0.08) -> DataFrame:
-    """Annualised mean return of each member over each training window; `default` without data."""
-    w = F.broadcast(windows.select("window_id", "train_start", "rebalance_date"))
-    r = returns.filter(F.col("ret").isNotNull()).join(
-        w, (F.col("date") >= F.col("train_start")) & (F.col("date") <= F.col("rebalance_date"))
-    )
-    stats = r.groupBy("window_id", "ticker").agg((F.avg("ret") * 252).alias("mean_ret"))
-    # One row per (member, window): the window table has one row per rebalance, so it is broadcast.
-    grid = members.select("portfolio_id", "ticker").crossJoin(F.broadcast(windows.select("window_id")))
-    return grid.join(stats, ["window_id", "ticker"], "left").select(
-        "portfolio_id", "window_id", "ticker", F.coalesce("mean_ret", F.lit(default)).alias("prior")
-    )
+def historical_prior(returns: DataFrame, members: DataFrame, windows: DataFrame, calendar: DataFrame, default: float = 0.08) -> DataFrame:
+    """Annualised mean return of each member over each training window; `default` without data.
+
+    A window's mean comes from its ticker's running sums at both ends, so windows that overlap
+    copy no returns.
+    """
+    w = F.broadcast(windows.select("window_id", "train_start", "rebalance_date"))  # a row per rebalance
+    lookup, sums = day_lookup(calendar), running_return_sums(returns, calendar)
+    spans = sums.groupBy("ticker").agg(F.max("day_index").alias("_last_idx"))
+    asked = members.select("ticker").distinct().crossJoin(w)
+    asked = sums_before(asked, F.date_add("rebalance_date", 1), lookup, sums, spans, "hi")
+    asked = sums_before(asked, F.col("train_start"), lookup, sums, spans, "lo")
+    n = F.col("_nhi") - F.col("_nlo")
+    mean = F.when(n > 0, 252 * (F.col("_shi") - F.col("_slo")) / n)
+    means = asked.select("ticker", "window_id", F.coalesce(mean, F.lit(default)).alias("prior"))
+    return members.select("portfolio_id", "ticker").join(means, "ticker").select("portfolio_id", "window_id", "ticker", "prior")
 
 
 def _snapshot_weights(rebalances: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,15 +90,17 @@ def fold_bounds(n: int, k: int = CV_FOLDS) -> list[tuple[int, int]]:
 def feature_standardisation(split: DataFrame, keys=("ticker",), features=FEATURE_COLUMNS) -> DataFrame:
     """Long table of features imputed and scaled with each series' training statistics."""
     keys = list(keys)
-    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                                for c in features]))
-    long = split.select(*keys, "date", "role", stack.alias("f")).select(*keys, "date", "role", "f.feature", "f.value")
-    w = Window.partitionBy(*keys, "feature")
-    train_v = F.when(F.col("role") == "train", F.col("value"))
-    long = long.withColumn("_mean", F.avg(train_v).over(w)).withColumn("_std", F.stddev_pop(train_v).over(w))
-    std = F.when(F.col("_std") < 1e-12, F.lit(1.0)).otherwise(F.col("_std"))
-    v = F.coalesce("value", "_mean")
-    return long.select(*keys, "date", "feature", ((v - F.col("_mean")) / std).alias("scaled"))
+    series = Window.partitionBy(*keys)
+
+    def scaled(c: str) -> Column:
+        value, train = F.col(c).cast("double"), F.when(F.col("role") == "train", F.col(c).cast("double"))
+        mean, std = F.avg(train).over(series), F.stddev_pop(train).over(series)
+        return (F.coalesce(value, mean) - mean) / F.when(std < 1e-12, F.lit(1.0)).otherwise(std)
+
+    # Statistics are taken over wide rows, which turn into one row a feature last.
+    wide = split.select(*keys, "date", *(scaled(c).alias(c) for c in features))
+    long = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("scaled")) for c in features)))
+    return wide.select(*keys, "date", long.alias("f")).select(*keys, "date", "f.feature", "f.scaled")
 
 
 # ---------------------------------------------------------------- linear forecasts

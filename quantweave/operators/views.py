@@ -40,7 +40,7 @@ def running_return_sums(returns: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _sums_before(df: DataFrame, day: Column, lookup: DataFrame, sums: DataFrame, spans: DataFrame, tag: str) -> DataFrame:
+def sums_before(df: DataFrame, day: Column, lookup: DataFrame, sums: DataFrame, spans: DataFrame, tag: str) -> DataFrame:
     """Attach running sum/count of the ticker's returns on trading dates < `day`."""
     lk = F.broadcast(lookup.select(F.col("day").alias(f"_d{tag}"), F.col("n_le").alias(f"_i{tag}")))
     lo_hi = lookup.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
@@ -66,8 +66,8 @@ def trailing_mean_return(df: DataFrame, returns: DataFrame, calendar: DataFrame,
     lookup = day_lookup(calendar)
     sums = running_return_sums(returns, calendar)
     spans = sums.groupBy("ticker").agg(F.max("day_index").alias("_last_idx"))
-    d = _sums_before(df, F.col(as_of), lookup, sums, spans, "hi")
-    d = _sums_before(d, F.date_sub(F.col(as_of), days), lookup, sums, spans, "lo")
+    d = sums_before(df, F.col(as_of), lookup, sums, spans, "hi")
+    d = sums_before(d, F.date_sub(F.col(as_of), days), lookup, sums, spans, "lo")
     n = F.col("_nhi") - F.col("_nlo")
     mean = F.when(n > 0, (F.col("_shi") - F.col("_slo")) / n)
     return d.withColumn("_mean_ret", mean).drop("_shi", "_nhi", "_slo", "_nlo")

@@ -85,20 +85,28 @@ def coverage_audit(spark: SparkSession, folder: str, start=None, end=None) -> Da
     return SC.coverage_audit(x.positions, x.prices, _date(start) or lo, _date(end) or hi)
 
 
-def price_scan(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def price_scan(spark: SparkSession, folder: str, start=None, end=None, table_dir: str | None = None) -> DataFrame:
+    """Prices of each portfolio's members; from the table that `daily_prices` wrote to `table_dir`, if given."""
     x = Inputs(spark, folder)
-    return SC.price_scan(x.positions, x.prices, _date(start), _date(end))
+    return SC.price_scan(x.positions, _price_rows(x, table_dir), _date(start), _date(end))
 
 
-def benchmark_scan(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+def benchmark_scan(spark: SparkSession, folder: str, start=None, end=None, table_dir: str | None = None) -> DataFrame:
+    """Each portfolio's benchmark prices; from the table that `daily_prices` wrote to `table_dir`, if given."""
     x = Inputs(spark, folder)
-    return SC.benchmark_scan(x.settings, x.prices, _date(start), _date(end))
+    return SC.benchmark_scan(x.settings, _price_rows(x, table_dir), _date(start), _date(end))
 
 
-def five_year_lookback(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+def five_year_lookback(spark: SparkSession, folder: str, as_of=None, table_dir: str | None = None) -> DataFrame:
+    """All prices of the five years before `as_of`; from the table that `daily_prices` wrote to `table_dir`, if given."""
     x = Inputs(spark, folder)
-    d = _date(as_of) if as_of is not None else x.price_bounds[1] + dt.timedelta(days=1)
-    return SC.lookback(x.prices, d).select("ticker", "date", "price")
+    prices = _price_rows(x, table_dir)
+    d = _date(as_of) if as_of is not None else x.last_price_date + dt.timedelta(days=1)
+    return SC.lookback(prices, d).select("ticker", "date", "price")
+
+
+def _price_rows(x: Inputs, table_dir: str | None) -> DataFrame:
+    return Q.read_published(x.spark, table_dir) if table_dir else x.price_rows
 
 
 # ------------------------------------------------------------------ returns
@@ -139,39 +147,39 @@ def factor_returns(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ indicators
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
-    return I.moving_averages(Inputs(spark, folder).prices)
+    return I.moving_averages(Inputs(spark, folder).price_rows)
 
 
 def rsi_14(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rsi_14(Inputs(spark, folder).prices)
+    return I.rsi_14(Inputs(spark, folder).price_rows)
 
 
 def ema_macd(spark: SparkSession, folder: str) -> DataFrame:
-    return I.ema_macd(Inputs(spark, folder).prices)
+    return I.ema_macd(Inputs(spark, folder).price_rows)
 
 
 def bollinger_bands(spark: SparkSession, folder: str) -> DataFrame:
-    return I.bollinger_bands(Inputs(spark, folder).prices)
+    return I.bollinger_bands(Inputs(spark, folder).price_rows)
 
 
 def momentum(spark: SparkSession, folder: str) -> DataFrame:
-    return I.momentum(Inputs(spark, folder).prices)
+    return I.momentum(Inputs(spark, folder).price_rows)
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    return I.rolling_volatility(Inputs(spark, folder).prices)
+    return I.rolling_volatility(Inputs(spark, folder).price_rows)
 
 
 def technical_features(spark: SparkSession, folder: str) -> DataFrame:
-    return I.technical_features(Inputs(spark, folder).prices)
+    return I.technical_features(Inputs(spark, folder).price_rows)
 
 
 def lag_features(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    return I.lag_features(Inputs(spark, folder).prices, k)
+    return I.lag_features(Inputs(spark, folder).price_rows, k)
 
 
 def forward_return_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return I.forward_return_labels(Inputs(spark, folder).prices, (5, 60))
+    return I.forward_return_labels(Inputs(spark, folder).price_rows, (5, 60))
 
 
 def trend_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -285,13 +293,13 @@ def _evaluation():
 
 def training_window_assignment(spark: SparkSession, folder: str) -> DataFrame:
     E = _evaluation()
-    return E.training_window_assignment(Inputs(spark, folder).prices, E.rebalance_calendar(spark))
+    return E.training_window_assignment(Inputs(spark, folder).price_rows, E.rebalance_calendar(spark))
 
 
 def historical_prior(spark: SparkSession, folder: str) -> DataFrame:
     E = _evaluation()
     x = Inputs(spark, folder)
-    return E.historical_prior(x.returns, x.positions, E.rebalance_calendar(spark))
+    return E.historical_prior(x.returns, x.positions, E.rebalance_calendar(spark), x.calendar)
 
 
 def rebalance_turnover(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,11 +389,7 @@ def view_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_weighted_prior(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Index return split over each portfolio's members by market-cap share."""
-    x = Inputs(spark, folder)
-    lo, hi = x.price_bounds
-    V = _views()
-    idx = V.index_return(x.prices, _date(start) or lo, _date(end) or hi, BENCHMARK)
-    return V.cap_weighted_prior(x.positions, S.market_cap_resolution(x.positions, x.master), idx)
+    return _cap_prior_over(Inputs(spark, folder), _date(start), _date(end))
 
 
 def signals_from_views(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -494,7 +498,7 @@ def black_litterman_posterior(spark: SparkSession, folder: str) -> DataFrame:
     """Posterior expected returns from cap-weighted priors and the desks' current views."""
     x = Inputs(spark, folder)
     cov, _ = _allocation_inputs(x)
-    priors = cap_weighted_prior(spark, folder)
+    priors = _cap_prior_over(x)
     views = S.current_views(x.raw.analyst_views, x.price_bounds[1])
     return _allocation().black_litterman_posterior(cov, priors, views)
 
@@ -540,15 +544,17 @@ def investor_views(spark: SparkSession, folder: str) -> DataFrame:
     the window's training range only), so no view sees past its rebalance
     date.  Short histories fall back to the window's historical prior.
     """
-    from quantweave.operators import evaluation as E
-
-    return _window_views(spark, Inputs(spark, folder), E.rebalance_calendar(spark))
+    x = Inputs(spark, folder)
+    return _window_views(spark, x, _priced_windows(spark, x, None, None, 36, 3))
 
 
 def trading_signals(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Buy/sell signals from a five-year lookback: price trend and a model-based annual view."""
     x = Inputs(spark, folder)
-    d = _date(as_of) or (x.price_bounds[1] + dt.timedelta(days=1))
+    return _signals(x, _date(as_of) or (x.price_bounds[1] + dt.timedelta(days=1)))
+
+
+def _signals(x: Inputs, d: dt.date) -> DataFrame:
     look = SC.lookback(x.prices, d)
     feats = x.materialise(I.technical_features(look))
     split = _forecast().chronological_split(feats, 60)
@@ -642,21 +648,19 @@ def walk_forward_backtest(spark: SparkSession, folder: str, start=None, end=None
                       F.coalesce("status", F.lit("held")).alias("status"))
 
 
-#: Share of a range's trading days on which a member must have a return to take part in its fit.
-FULL_HISTORY = 0.95
-
-
 def _range_problem(x: Inputs, start, end):
     """Covariance rows and member means over [start, end), of the members priced throughout it.
 
-    A name listed later would leave its portfolio without a single complete date.
+    As in a walk-forward window, these have a price on or before the first trading day and one in the
+    last days.  A name listed later would leave its portfolio without a single complete date.
     """
     from quantweave.operators import moments as M
 
     r = x.returns.filter((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-    days = r.groupBy("ticker").agg(F.count("ret").alias("_n"))
-    most = days.agg(F.max("_n")).first()[0] or 0
-    members = x.positions.join(days.filter(F.col("_n") >= FULL_HISTORY * most), "ticker", "left_semi")
+    first = x.calendar.where(F.col("date") >= F.lit(start)).agg(F.min("date")).first()[0]
+    recent = (F.col("date") >= F.lit(end - dt.timedelta(days=_backtest().RECENT_DAYS))) & (F.col("date") < F.lit(end))
+    priced = x.prices.groupBy("ticker").agg((F.min("date") <= F.lit(first)).alias("_early"), F.max(recent).alias("_late"))
+    members = x.positions.join(priced.where("_early and _late"), "ticker", "left_semi")
     sums = M.pair_sums(R.complete_case_returns(r, members))
     return M.covariance_from_sums(sums), M.member_means(sums)
 
@@ -673,9 +677,10 @@ def _range_views(x: Inputs, start, end) -> DataFrame:
     return _models().linear_views(split, newest_complete(feats), prior, ["ticker"])
 
 
-def _cap_prior_over(x: Inputs, start, end) -> DataFrame:
+def _cap_prior_over(x: Inputs, start=None, end=None) -> DataFrame:
+    """`cap_weighted_prior` over [start, end], by default over all prices."""
     V = _views()
-    idx = V.index_return(x.prices, start, end - dt.timedelta(days=1), BENCHMARK)
+    idx = V.index_return(x.prices, start or x.price_bounds[0], end or x.price_bounds[1], BENCHMARK)
     return V.cap_weighted_prior(x.positions, S.market_cap_resolution(x.positions, x.master), idx)
 
 
@@ -683,7 +688,7 @@ def _fit_on_range(x: Inputs, start, end, default_cap: float = 0.25):
     """MV and Black-Litterman weights of every portfolio fitted on [start, end)."""
     cov, mu = _range_problem(x, start, end)
     views = _range_views(x, start, end).select("ticker", "view", "confidence")
-    prior = _cap_prior_over(x, start, end).select("portfolio_id", "ticker", "prior")
+    prior = _cap_prior_over(x, start, end - dt.timedelta(days=1)).select("portfolio_id", "ticker", "prior")
     members = (
         mu.join(x.weights.select("portfolio_id", "ticker", "weight"), ["portfolio_id", "ticker"])
         .join(prior, ["portfolio_id", "ticker"], "left")
@@ -699,8 +704,8 @@ HOLDOUT_VOLATILITY_CAP = 0.225
 
 
 def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27", train_end="2020-11-27",
-                       test_end="2025-11-27") -> DataFrame:
-    """Fit once on [train_start, train_end), hold the weights over [train_end, test_end).
+                       test_end=None) -> DataFrame:
+    """Fit once on [train_start, train_end), hold the weights over [train_end, test_end), by default to the last price.
 
     Strategies: 'ml_mv' (Black-Litterman from cap-weighted priors and model
     views), 'mv', 'original' (current weights) and 'market'.  Reported per
@@ -712,7 +717,7 @@ def holdout_evaluation(spark: SparkSession, folder: str, train_start="2013-11-27
     'no_history' where no member could be fitted.
     """
     x = Inputs(spark, folder)
-    a, b, c = _date(train_start), _date(train_end), _date(test_end)
+    a, b, c = _date(train_start), _date(train_end), _date(test_end) or x.price_bounds[1] + dt.timedelta(days=1)
     solved = _fit_on_range(x, a, b, HOLDOUT_VOLATILITY_CAP)
     solved = x.materialise(solved.withColumn(
         "strategy", F.when(F.col("strategy") == "bl", "ml_mv").otherwise(F.col("strategy"))))
@@ -757,7 +762,7 @@ def live_allocation_report(spark: SparkSession, folder: str, as_of=None) -> Data
     wide = wide.select("portfolio_id", "ticker", F.col("mv_w").alias("mv"), F.col("bl_w").alias("bl"),
                        F.col("mv_status"), F.col("bl_status"))
     cur = x.weights.select("portfolio_id", "ticker", F.col("weight").alias("current"))
-    sig = trading_signals(spark, folder, d).select("ticker", "action", "forecast_pct", F.col("confidence").alias("signal_confidence"))
+    sig = _signals(x, d).select("ticker", "action", "forecast_pct", F.col("confidence").alias("signal_confidence"))
     return cur.join(wide, ["portfolio_id", "ticker"], "left").join(sig, "ticker", "left")
 
 

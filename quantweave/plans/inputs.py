@@ -40,6 +40,11 @@ class Inputs:
     def prices(self) -> DataFrame:
         return self.materialise(Q.daily_prices(self.raw.quotes))
 
+    @cached_property
+    def price_rows(self) -> DataFrame:
+        """The clean prices for a job that reads them once: nothing is written before its own filters."""
+        return Q.daily_prices(self.raw.quotes)
+
     @cached_property
     def calendar(self) -> DataFrame:
         return self.materialise(R.trading_calendar(self.prices))
@@ -72,6 +77,11 @@ class Inputs:
         row = self.prices.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
         return row["a"], row["b"]
 
+    @cached_property
+    def last_price_date(self):
+        """The last date of the clean prices, for jobs that don't keep them."""
+        return self.price_rows.agg(F.max("date")).first()[0]
+
     # ---- reference data
     @cached_property
     def master(self) -> DataFrame:

@@ -153,7 +153,9 @@ def test_holdout_report_has_every_portfolio(spark, data_dir):
     x = Inputs(spark, folder)
     members = x.weights.select("portfolio_id", "ticker").toPandas()
     assert set(h["portfolio_id"]) == set(members["portfolio_id"]) and (h.groupby("portfolio_id").size() == 4).all()
-    days = x.returns.filter("date >= '2013-11-27' and date < '2020-11-27'").groupBy("ticker").agg({"ret": "count"}).toPandas().set_index("ticker").iloc[:, 0]
-    priced = members[members["ticker"].isin(days[days >= catalog.FULL_HISTORY * days.max()].index)]
+    dates = x.prices.select("ticker", "date").toPandas()
+    first = dates[dates["date"] >= dt.date(2013, 11, 27)]["date"].min()
+    early, late = dates[dates["date"] <= first], dates[dates["date"].between(dt.date(2020, 11, 17), dt.date(2020, 11, 26))]
+    priced = members[members["ticker"].isin(set(early["ticker"]) & set(late["ticker"]))]
     mv = h[h["strategy"] == "mv"]
     assert set(mv[mv["status"] != "no_history"]["portfolio_id"]) == set(priced["portfolio_id"])

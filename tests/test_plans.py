@@ -1,8 +1,14 @@
 """Plan properties that matter at scale: pruned scans, one reduction of the feed per job."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from quantweave.io import Tables
 from quantweave.plans import catalog
 from quantweave.sources import quotes as Q
+from quantweave.sources.scans import benchmark_scan
+from tests.compare import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -29,3 +35,31 @@ def test_checkpointed_jobs_do_not_rescan_the_feed(spark, data_dir):
         df = job(spark, str(data_dir / "sf0.001"))
         df.write.format("noop").mode("overwrite").save()
         assert "quotes.parquet" not in _plan(df)
+
+
+def test_scans_of_the_stored_table_read_only_their_years(spark, data_dir, tmp_path):
+    folder, table = str(data_dir / "sf0.001"), str(tmp_path / "prices")
+    catalog.daily_prices(spark, folder, table)
+    scans = {
+        catalog.price_scan: {"start": "2020-03-01", "end": "2021-01-01"},
+        catalog.benchmark_scan: {"start": "2020-03-01", "end": "2021-01-01"},
+        catalog.five_year_lookback: {"as_of": "2021-01-01"},
+    }
+    for job, span in scans.items():
+        got = job(spark, folder, **span, table_dir=table)
+        plan = _plan(got)
+        assert "quotes.parquet" not in plan and "PartitionFilters: [isnotnull(year" in plan and "GreaterThanOrEqual(date" in plan
+        assert_same_rows(got.toPandas(), job(spark, folder, **span).toPandas(), name=job.__name__)
+
+
+def test_a_hot_benchmark_is_spread_over_tasks(spark):
+    settings = spark.createDataFrame([(i, "MKX" if i % 10 else "OTHER") for i in range(500)], "portfolio_id long, benchmark string")
+    prices = spark.createDataFrame([(t, dt.date(2020, 1, 1 + i), 1.0 + i) for t in ("MKX", "OTHER", "X") for i in range(20)], "ticker string, date date, price double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = benchmark_scan(settings, prices).withColumn("part", F.spark_partition_id()).groupBy("part").count().toPandas()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows["count"].sum() == 500 * 20 and len(rows) > 4 and rows["count"].max() < 5000
