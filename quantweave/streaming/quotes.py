@@ -7,11 +7,13 @@ trade_date):
 * invalid rows go to the quarantine, in a folder per batch;
 * valid rows are reduced to each bar's latest row (latest as_of, then larger
   close, then larger adjusted close) and merged with the stored bars of the
-  same years: the merge keeps, per bar, the larger of the stored row and the
-  new one, so late rows of any age are accepted and replays change nothing;
-* only the years a batch touches are rewritten, each as a new version
-  folder named by the batch id and a token of the attempt; a version becomes
-  visible when its write completes (its `_SUCCESS` marker).
+  same cells, a cell being a month and one of BUCKETS shares of the tickers:
+  the merge keeps, per bar, the larger of the stored row and the new one, so
+  late rows of any age are accepted and replays change nothing;
+* only the cells a batch touches are rewritten, into a new folder named by the
+  batch id and a token of the attempt.  A manifest then names the current
+  folder of every cell; the batch becomes visible when the manifest's write
+  completes (its `_SUCCESS` marker).
 
 Nothing is overwritten or deleted.  A batch re-run after a failure writes a
 new attempt built from the versions of earlier batches, identical to any
@@ -20,10 +22,10 @@ per batch; so the result does not depend on batch boundaries, repeats or
 restarts.  No watermark is used: the state is the table itself, so no row
 is ever dropped for lateness.
 
-Readers take, per year, the newest completed version; the clean price
+Readers take the folders that the newest completed manifest names; the clean price
 (adjusted close for tickers that carry one, else close) is derived on read,
 because a ticker's adjusted status depends on all of its current bars.
-Superseded versions are left for the operator's retention policy.
+Superseded folders are left for the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -37,6 +39,9 @@ from quantweave.io import QUOTES_SCHEMA
 from quantweave.sources.quotes import current_bars, prices_from_bars, quote_quarantine, valid_quotes
 
 BAR_COLUMNS = ["ticker", "trade_date", "as_of", "close", "adj_close", "volume"]
+#: Shares into which the tickers of a month are dealt.
+BUCKETS = 4
+CELL = ["month", "bucket"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,29 +67,24 @@ def _completed(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
     return out
 
 
-def _committed_versions(spark: SparkSession, year_dir: str) -> dict[int, str]:
-    """Completed versions under one year folder, by batch id."""
-    return _completed(spark, year_dir, "v=")
+def _manifest(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[tuple[int, int], str]:
+    """The current folder of every cell, as of the newest completed batch (below `before` if given).
 
+    There are BUCKETS entries a month, however many bars.
+    """
+    done = {b: p for b, p in _completed(spark, f"{table_dir}/manifest", "batch=").items() if before is None or b < before}
+    return {(r.month, r.bucket): r.folder for r in spark.read.parquet(done[max(done)]).collect()} if done else {}
 
-def _years(spark: SparkSession, bars_dir: str) -> list[int]:
-    fs, p, _ = _fs(spark, bars_dir)
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()[5:]) for st in fs.listStatus(p) if st.getPath().getName().startswith("year="))
-
-
-def read_bars(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The stored bars: per year, the newest completed version (below batch `before` if given)."""
-    bars_dir = f"{table_dir}/bars"
-    paths = []
-    for y in _years(spark, bars_dir):
-        vs = {b: p for b, p in _committed_versions(spark, f"{bars_dir}/year={y}").items() if before is None or b < before}
-        if vs:
-            paths.append(vs[max(vs)])
-    if not paths:
-        return None
-    return spark.read.schema(_BAR_SCHEMA).parquet(*paths)
+
+def _with_cell(bars: DataFrame) -> DataFrame:
+    month = F.year("trade_date") * 100 + F.month("trade_date")
+    return bars.withColumn("month", month).withColumn("bucket", F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)).cast("int"))
+
+
+def read_bars(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored bars, or None before the first batch with valid rows."""
+    cells = _manifest(spark, table_dir)
+    return spark.read.schema(_BAR_SCHEMA).parquet(*(f"{table_dir}/{folder}" for folder in cells.values())) if cells else None
 
 
 def read_price_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -113,20 +113,20 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     try:
         quote_quarantine(batch).write.mode("errorifexists").parquet(
             f"{table_dir}/quarantine/batch={batch_id:012d}-{token}")
-        new = current_bars(valid_quotes(batch)).withColumn("_year", F.year("trade_date")).persist()
+        new = _with_cell(current_bars(valid_quotes(batch))).persist()
         try:
-            # The touched years: a handful of values, bounded by the feed's span.
-            years = [r[0] for r in new.select("_year").distinct().collect()]
-            for y in years:
-                year_dir = f"{table_dir}/bars/year={y}"
-                base = {b: p for b, p in _committed_versions(spark, year_dir).items() if b < batch_id}
-                rows = new.filter(F.col("_year") == y).select(*BAR_COLUMNS)
-                if base:
-                    old = spark.read.schema(_BAR_SCHEMA).parquet(base[max(base)])
-                    rows = current_bars(old.unionByName(rows))
-                rows.select(*BAR_COLUMNS).sortWithinPartitions("ticker", "trade_date").write.mode(
-                    "errorifexists"
-                ).parquet(f"{year_dir}/v={batch_id:012d}-{token}")
+            touched = [tuple(r) for r in new.select(*CELL).distinct().collect()]  # at most BUCKETS a month
+            if touched:
+                cells, rows = _manifest(spark, table_dir, batch_id), new.select(*BAR_COLUMNS)
+                stored = [f"{table_dir}/{cells[c]}" for c in touched if c in cells]
+                if stored:
+                    rows = current_bars(spark.read.schema(_BAR_SCHEMA).parquet(*stored).unionByName(rows))
+                folder = f"bars/v={batch_id:012d}-{token}"
+                rows = _with_cell(rows).hint("rebalance", *CELL).sortWithinPartitions(*CELL, "ticker", "trade_date")
+                rows.write.mode("errorifexists").partitionBy(*CELL).parquet(f"{table_dir}/{folder}")
+                cells |= {(month, bucket): f"{folder}/month={month}/bucket={bucket}" for month, bucket in touched}
+                manifest = spark.createDataFrame([(*cell, at) for cell, at in cells.items()], "month int, bucket int, folder string")
+                manifest.coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/manifest/batch={batch_id:012d}-{token}")
         finally:
             new.unpersist()
     finally:

@@ -5,7 +5,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from quantweave.io import QUOTES_SCHEMA
 from quantweave.plans import catalog
 from quantweave.sources.quotes import read_published
 from quantweave.streaming import quotes as QS
@@ -68,3 +70,18 @@ def test_published_tables_are_stable_under_rerun(spark, data_dir):
     assert_same_rows(second.drop(columns=["year"]), want, name="published vs query")
     assert read_published(spark, f"{out}/quote_quarantine").count() == catalog.quote_quarantine(
         spark, str(data_dir / "sf0.001")).count()
+
+
+def test_a_late_row_rewrites_one_cell(spark, data_dir, tmp_path):
+    quotes = spark.read.schema(QUOTES_SCHEMA).parquet(str(data_dir / "sf0.001" / "quotes.parquet"))
+    table = str(tmp_path)
+    QS.merge_batch(quotes, 0, table)
+    before = QS._manifest(spark, table)
+    late = quotes.where("ticker = 'MKX' and trade_date = date'2019-05-06' and close > 0").limit(1)
+    QS.merge_batch(late.withColumn("as_of", F.expr("timestamp'2030-01-01'")).withColumn("close", F.lit(1.5)), 1, table)
+    after = QS._manifest(spark, table)
+    changed = {cell for cell in after if after[cell] != before.get(cell)}
+    assert len(before) > 156 and len(changed) == 1 and {month for month, _ in changed} == {201905}
+    assert len(list(tmp_path.glob("bars/v=000000000001-*/month=*/bucket=*"))) == 1
+    bars = QS.read_bars(spark, table)
+    assert bars.count() == bars.select("ticker", "trade_date").distinct().count() and bars.where("close = 1.5").count() == 1
