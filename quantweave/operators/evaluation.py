@@ -78,16 +78,23 @@ def historical_prior(returns: DataFrame, members: DataFrame, windows: DataFrame,
     A window's mean comes from its ticker's running sums at both ends, so windows that overlap
     copy no returns.
     """
-    w = F.broadcast(windows.select("window_id", "train_start", "rebalance_date"))  # a row per rebalance
+    spans = windows.select("window_id", F.col("train_start").alias("first"), F.col("rebalance_date").alias("last"))
+    means = window_means(returns, members.select("ticker").distinct(), spans, calendar)
+    means = means.select("ticker", "window_id", F.coalesce(252 * F.col("mean"), F.lit(default)).alias("prior"))
+    return members.select("portfolio_id", "ticker").join(means, "ticker").select("portfolio_id", "window_id", "ticker", "prior")
+
+
+def window_means(returns: DataFrame, tickers: DataFrame, spans: DataFrame, calendar: DataFrame) -> DataFrame:
+    """(ticker, window_id, mean): mean return of each ticker from `first` to `last` of each span; null without any.
+
+    `spans`: window_id, first, last; a row per rebalance, so it is broadcast.
+    """
     lookup, sums = day_lookup(calendar), running_return_sums(returns, calendar)
-    spans = sums.groupBy("ticker").agg(F.max("day_index").alias("_last_idx"))
-    asked = members.select("ticker").distinct().crossJoin(w)
-    asked = sums_before(asked, F.date_add("rebalance_date", 1), lookup, sums, spans, "hi")
-    asked = sums_before(asked, F.col("train_start"), lookup, sums, spans, "lo")
+    ends = sums.groupBy("ticker").agg(F.max("day_index").alias("_last_idx"))
+    asked = sums_before(tickers.crossJoin(F.broadcast(spans)), F.date_add("last", 1), lookup, sums, ends, "hi")
+    asked = sums_before(asked, F.col("first"), lookup, sums, ends, "lo")
     n = F.col("_nhi") - F.col("_nlo")
-    mean = F.when(n > 0, 252 * (F.col("_shi") - F.col("_slo")) / n)
-    means = asked.select("ticker", "window_id", F.coalesce(mean, F.lit(default)).alias("prior"))
-    return members.select("portfolio_id", "ticker").join(means, "ticker").select("portfolio_id", "window_id", "ticker", "prior")
+    return asked.select("ticker", "window_id", F.when(n > 0, (F.col("_shi") - F.col("_slo")) / n).alias("mean"))
 
 
 def _snapshot_weights(rebalances: DataFrame) -> DataFrame:

@@ -136,17 +136,19 @@ def top_features(importances: DataFrame, k: int = 15) -> DataFrame:
     return importances.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
 
 
-def newest_forecasts(split: DataFrame, newest: DataFrame, models=MODELS) -> DataFrame:
-    """(ticker, model, n_train, date, r2, forecast): each model's forecast of a ticker's newest row.
+def newest_forecasts(split: DataFrame, newest: DataFrame, models=MODELS, keys=("ticker",)) -> DataFrame:
+    """(keys, model, n_train, date, r2, forecast): each model's forecast of a series' newest row.
 
     `split` has date, role, label and the features of labelled rows, `newest` the newest complete
     feature row.  Models train on `train` rows, and r2 is taken over `test` rows.  With fewer than
     MIN_TRAIN_ROWS of the first, or none of the second, forecast and r2 are null.
     """
-    rows = split.select("ticker", "date", "role", "label", *FEATURE_COLUMNS)
-    last = newest.select("ticker", "date", F.lit("score").alias("role"), F.lit(None).cast("double").alias("label"), *FEATURE_COLUMNS)
+    keys = list(keys)
+    rows = split.select(*keys, "date", "role", "label", *FEATURE_COLUMNS)
+    last = newest.select(*keys, "date", F.lit("score").alias("role"), F.lit(None).cast("double").alias("label"), *FEATURE_COLUMNS)
+    columns = ["model", "n_train", "date", "r2", "forecast"]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable")
         x, y = _values(pdf)
         train, test, score = (np.flatnonzero(pdf["role"] == role) for role in ("train", "test", "score"))
@@ -156,11 +158,12 @@ def newest_forecasts(split: DataFrame, newest: DataFrame, models=MODELS) -> Data
             if len(train) >= MIN_TRAIN_ROWS and len(test):
                 guess, _ = fit_predict(model, x, y, train)
                 r2, forecast = fit_metrics(y[test], guess[test])[0], float(guess[score[-1]])
-            out.append((pdf["ticker"].iloc[0], model, len(train), pdf["date"].iloc[score[-1]], r2, forecast))
-        return pd.DataFrame(out, columns=["ticker", "model", "n_train", "date", "r2", "forecast"])
+            out.append((*key, model, len(train), pdf["date"].iloc[score[-1]], r2, forecast))
+        return pd.DataFrame(out, columns=[*keys, *columns])
 
-    return _series(rows.unionByName(last), "role", "label").groupBy("ticker").applyInPandas(
-        fit, "ticker string, model string, n_train long, date date, r2 double, forecast double")
+    both = rows.unionByName(last)
+    schema = ", ".join(f"{k} {both.schema[k].dataType.simpleString()}" for k in keys)
+    return spread_groups(both, keys).groupBy(*keys).applyInPandas(fit, f"{schema}, model string, n_train long, date date, r2 double, forecast double")
 
 
 def confidence(r2) -> Column:

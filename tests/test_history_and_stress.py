@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from quantweave.operators.history import value_history
+from quantweave.operators.record import gains_after, record
 from quantweave.operators.significance import RUN, lead_significance, random_means
 from quantweave.operators.stress import crash_losses, market_crashes
-from quantweave.plans import accounts
+from quantweave.plans import accounts, forecasts
 
 DAYS = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(12)]
 PRICES = "ticker string, date date, price double"
@@ -87,3 +88,24 @@ def test_a_sure_lead_and_none(spark):
     assert got["mv"].no_lead == 0 and got["mv"].low < got["mv"].excess < got["mv"].high
     assert (got["original"].no_lead, got["original"].excess) == (1, 0)
     assert {r.strategy: r for r in lead_significance(curves).collect()} == got
+
+
+def test_signals_are_held_against_what_followed(spark):
+    prices = [("MKX", DAYS[0], 10.0), ("MKX", DAYS[5], 11.0), ("A", DAYS[0], 1.0), ("A", DAYS[4], 2.0), ("B", DAYS[0], 4.0), ("B", DAYS[3], 4.2), ("B", DAYS[9], 9.0)]
+    prices += [("OLD", DAYS[0] - dt.timedelta(days=15), 1.0), ("NEW", DAYS[2], 1.0)]
+    windows = spark.createDataFrame([(1, DAYS[0], DAYS[6])], "window_id int, rebalance_date date, eval_end date")
+    gains = gains_after(spark.createDataFrame(prices, PRICES), windows)
+    signals = [(1, "linear", t, 0.1, a) for t, a in (("A", "Buy"), ("A", "Sell"), ("B", "Strong Buy"), ("B", "Strong Sell"), ("B", "Hold"), ("OLD", "Buy"), ("NEW", "Buy"))]
+    got = record(spark.createDataFrame(signals, "window_id int, model string, ticker string, view double, action string"), gains).collect()
+    assert {(r.ticker, r.action): r.paid for r in got} == {("A", "Buy"): True, ("A", "Sell"): False, ("B", "Strong Buy"): False, ("B", "Strong Sell"): True, ("B", "Hold"): None}
+    assert {r.ticker: r.gain for r in got} == {"A": 1.0, "B": pytest.approx(0.05)} and [r.market_gain for r in got] == [pytest.approx(0.1)] * len(got)
+
+
+def test_past_signals_equal_those_of_the_day(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    got = forecasts.signal_track_record(spark, folder, ["linear"]).toPandas()
+    day = dt.date(2021, 4, 1)
+    then = forecasts.signals_by_model(spark, folder, day).where("model = 'linear'").toPandas().set_index("ticker")
+    now = got[got["rebalance_date"] == day].set_index("ticker")
+    assert len(now) and got["rebalance_date"].nunique() == 28
+    assert np.allclose(now["view"], then["view"].loc[now.index]) and (now["action"] == then["action"].loc[now.index]).all()
