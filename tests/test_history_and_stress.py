@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from quantweave.operators import candidates
 from quantweave.operators.history import value_history
 from quantweave.operators.record import gains_after, record
 from quantweave.operators.significance import RUN, lead_significance, random_means
@@ -109,3 +110,32 @@ def test_past_signals_equal_those_of_the_day(spark, data_dir):
     now = got[got["rebalance_date"] == day].set_index("ticker")
     assert len(now) and got["rebalance_date"].nunique() == 28
     assert np.allclose(now["view"], then["view"].loc[now.index]) and (now["action"] == then["action"].loc[now.index]).all()
+
+
+@pytest.mark.parametrize("block", [256, 3])
+def test_candidates_equal_trying_every_stock(spark, block, monkeypatch):
+    monkeypatch.setattr(candidates, "BLOCK", block)
+    monkeypatch.setattr(candidates, "MIN_RETURNS", 30)
+    rng = np.random.default_rng(4)
+    table = rng.normal(0.001, 0.02, size=(60, 15))
+    table[rng.random(table.shape) < 0.1] = np.nan
+    table[:40, 14] = np.nan  # too few returns
+    days, names = [DAYS[0] + dt.timedelta(days=i) for i in range(60)], [f"T{j:02}" for j in range(15)]
+    returns = [(names[j], d, None if np.isnan(table[i, j]) else float(table[i, j])) for i, d in enumerate(days) for j in range(15)]
+    held = {1: {0: 0.5, 1: 0.5}, 2: {2: 1.0}, 3: {0: 0.2, 5: 0.8}, 4: {14: 1.0}}
+    rates = {1: 0.1, 2: float("nan"), 3: None}
+    weights = spark.createDataFrame([(p, names[j], w) for p, own in held.items() for j, w in own.items()], "portfolio_id long, ticker string, weight double")
+    buyable = spark.createDataFrame([(n,) for n in names if n != "T07"], "ticker string")
+    got = candidates.purchase_candidates(weights, spark.createDataFrame(returns, "ticker string, date date, ret double"), buyable, spark.createDataFrame(list(rates.items()), "portfolio_id long, rf double"))
+    want = {}
+    for p, own in held.items():
+        r = sum(w * np.nan_to_num(table[:, j]) for j, w in own.items())
+        rf = 0.1 if p == 1 else 0.04
+        sharpe = lambda x: (x - rf / 252).mean() / x.std() * 252**0.5
+        tried = []
+        for j in set(range(14)) - set(own) - {7}:
+            on = ~np.isnan(table[:, j])
+            now, after = sharpe(r[on]), sharpe(0.95 * r[on] + 0.05 * table[on, j])
+            tried += [(now - after, names[j], now, after)] if after > now else []
+        want |= {(p, rank): (n, pytest.approx(now), pytest.approx(after)) for rank, (_, n, now, after) in enumerate(sorted(tried)[:10], 1)}
+    assert {(r.portfolio_id, r["rank"]): tuple(r)[2:] for r in got.collect()} == want
