@@ -159,3 +159,29 @@ def test_holdout_report_has_every_portfolio(spark, data_dir):
     priced = members[members["ticker"].isin(set(early["ticker"]) & set(late["ticker"]))]
     mv = h[h["strategy"] == "mv"]
     assert set(mv[mv["status"] != "no_history"]["portfolio_id"]) == set(priced["portfolio_id"])
+
+
+def test_live_report_covers_every_position(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    report = catalog.live_allocation_report(spark, folder).toPandas()
+    held = Inputs(spark, folder).weights.select("portfolio_id", "ticker", "weight").toPandas()
+    both = report.merge(held, on=["portfolio_id", "ticker"])
+    assert len(both) == len(report) == len(held) and np.allclose(both["current"], both["weight"])
+    for weights in ("mv", "bl"):
+        sums = report.dropna(subset=[weights]).groupby("portfolio_id")[weights].sum()
+        assert len(sums) and np.allclose(sums, 1)
+    assert set(report["action"].dropna()) <= {"Strong Buy", "Buy", "Hold", "Sell", "Strong Sell"}
+
+
+def test_risk_parity_weights_share_the_risk(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    weights = catalog.risk_parity_allocation(spark, folder).toPandas()
+    cov = catalog.covariance_matrix(spark, folder).toPandas()
+    assert np.allclose(weights.groupby("portfolio_id")["weight"].sum(), 1)
+    equal = weights[weights["status"] == "equal_risk"]
+    assert len(equal)
+    for portfolio, own in equal.groupby("portfolio_id"):
+        w = own.set_index("ticker")["weight"]
+        s = cov[cov["portfolio_id"] == portfolio].pivot(index="ticker_i", columns="ticker_j", values="cov").loc[w.index, w.index]
+        parts = w * (s @ w)
+        assert np.allclose(parts, parts.mean(), rtol=1e-4)
