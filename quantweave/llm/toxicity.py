@@ -268,6 +268,8 @@ def score_toxicity(docs: DataFrame, examples: Examples, key: str = "doc_id", tex
                 cosines = (x for i in range(0, b - a, BATCH) for x in examples.cosines(at, weight, bounds[i : i + BATCH + 1], common))
                 own = [examples.score(x, key) for x, key in zip(cosines, keys, strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array([s for s, _ in own], pa.float64()), pa.array([e for _, e in own], kind)], ["id", "score", "evidence"])
+        # The worker process outlives the task, and would hold the index while it works for other stages.
+        vars(sent).pop("_value", None)
 
     out = docs.mapInArrow(score, f"id {docs.schema[0].dataType.simpleString()}, score double, evidence array<struct<id: bigint, cosine: double, toxic: int>>")
     return out.withColumnRenamed("id", key)
