@@ -1,6 +1,14 @@
+import datetime as dt
+
 import pandas as pd
 
 from quantweave.functions.shared import with_shared_series
+from quantweave.operators.candidates import purchase_candidates
+from quantweave.operators.history import value_history
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_a_series_is_sent_once_to_a_group_of_portfolios(spark):
@@ -13,3 +21,16 @@ def test_a_series_is_sent_once_to_a_group_of_portfolios(spark):
     found = with_shared_series(members, series, work, "portfolios long, series string").toPandas()
     assert found["portfolios"].sum() == 600 and set(found["series"]) == {"A,B"}
     assert len(found) < 200
+
+
+def test_prices_and_returns_are_not_copied_to_every_portfolio(spark):
+    """Made-up prices; a ticker's series may meet groups of portfolios only."""
+    day = dt.date(2024, 1, 2)
+    prices = spark.createDataFrame([("A", day, 10.0), ("A", day + dt.timedelta(days=1), 11.0)], "ticker string, date date, price double")
+    holdings = spark.createDataFrame([(p, "A", 100.0 * p, dt.datetime(2024, 1, 2, 9)) for p in (1, 2)], "portfolio_id long, ticker string, amount double, recorded_at timestamp")
+    worth = value_history(holdings, prices, prices.select("date").distinct())
+    assert [(r.portfolio_id, round(r.value, 6)) for r in worth.orderBy("portfolio_id", "date").collect()] == [(1, 100), (1, 110), (2, 200), (2, 220)]
+    returns = prices.selectExpr("ticker", "date", "0.01D ret")
+    rates = spark.createDataFrame([], "portfolio_id long, rf double")
+    better = purchase_candidates(holdings.selectExpr("portfolio_id", "ticker", "1D weight"), returns, prices.select("ticker").distinct(), rates)
+    assert "CoGroup" in plan(worth) and plan(better).count("CoGroup") == 2
