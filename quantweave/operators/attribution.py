@@ -2,35 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections import defaultdict
 
-from quantweave.operators.calendar import day_lookup, expand_trading_dates
-from quantweave.operators.evaluation import turnover_pairs, weights_in_force
+import numpy as np
+from pyspark.sql import DataFrame
+
+from quantweave.operators.evaluation import held_targets
+from quantweave.operators.held import Span, with_spans
 from quantweave.operators.weights import with_sector
 
-CURVE = ["portfolio_id", "strategy"]
 COSTS = "Trading Costs"
 
 
-def held_weights(rebalances: DataFrame, current_weights: DataFrame, calendar: DataFrame, benchmark: str) -> DataFrame:
-    """Every strategy's weights on every trading day after its portfolio's first rebalance.
-
-    'mv' and 'ml_mv' hold their targets, 'original' the current weights and 'market' the benchmark.
-    `rebalance_date` is null for the last two.
-    """
-    columns = [*CURVE, "date", "ticker", "rebalance_date", "weight"]
-    first = rebalances.groupBy("portfolio_id").agg(F.min("rebalance_date").alias("start"))
-    lookup = day_lookup(calendar)
-    days = expand_trading_dates(first, calendar, lookup, F.col("start"), None, start_inclusive=False).select("portfolio_id", "date")
-    never = F.lit(None).cast("date").alias("rebalance_date")
-    fixed = current_weights.select("portfolio_id", "ticker", "weight", F.lit("original").alias("strategy"))
-    market = first.select("portfolio_id", F.lit(benchmark).alias("ticker"), F.lit(1.0).alias("weight"), F.lit("market").alias("strategy"))
-    fixed = days.join(fixed.unionByName(market), "portfolio_id").withColumn("rebalance_date", never)
-    targets = weights_in_force(rebalances.filter(F.col("strategy").isin("mv", "ml_mv")), calendar, lookup)
-    return targets.select(columns).unionByName(fixed.select(columns))
-
-
 def gain_attribution(rebalances: DataFrame, current_weights: DataFrame, settings: DataFrame, returns_ffill: DataFrame,
                      calendar: DataFrame, master: DataFrame, benchmark: str = "MKX") -> DataFrame:
     """(portfolio_id, strategy, year, sector, gain): what each sector and trading added to a curve's value.
@@ -39,19 +22,25 @@ def gain_attribution(rebalances: DataFrame, current_weights: DataFrame, settings
     rebalance on its first day.  A ticker's gain is the value before, times its weight and return.
     All gains of a curve, with costs as the negative sector COSTS, add up to its last value less 1.
     """
-    held = with_sector(held_weights(rebalances, current_weights, calendar, benchmark), master)
-    gain = F.sum(F.col("weight") * F.coalesce("ret", F.lit(0.0)))
-    sectors = held.join(returns_ffill.select("ticker", "date", "ret"), ["ticker", "date"], "left").groupBy(*CURVE, "date", "rebalance_date", "sector").agg(gain.alias("part"))
-    # A day has a row with its few sectors, so a curve is as long as the calendar.
-    days = sectors.groupBy(*CURVE, "date", "rebalance_date").agg(F.collect_list(F.struct("sector", "part")).alias("parts"), F.sum("part").alias("growth"))
-    opens = F.col("date") == F.min("date").over(Window.partitionBy(*CURVE, "rebalance_date"))
-    turnover = turnover_pairs(rebalances, current_weights).select(*CURVE, "rebalance_date", "turnover")
-    days = days.withColumn("opens", opens).join(turnover, [*CURVE, "rebalance_date"], "left").join(settings.select("portfolio_id", "slippage"), "portfolio_id", "left")
-    rate = F.when(F.col("opens"), F.col("turnover") * F.coalesce("slippage", F.lit(0.001)))
-    days = days.withColumn("rate", F.coalesce(rate, F.lit(0.0)))
-    before = Window.partitionBy(*CURVE).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    value = F.coalesce(F.product((1 + F.col("growth")) * (1 - F.col("rate"))).over(before), F.lit(1.0))
-    cost = F.struct(F.lit(COSTS).alias("sector"), (-(1 + F.col("growth")) * F.col("rate")).alias("part"))
-    causes = F.when(F.col("rate") > 0, F.concat("parts", F.array(cost))).otherwise(F.col("parts"))
-    rows = days.withColumn("value", value).select(*CURVE, F.year("date").alias("year"), "value", F.inline(causes))
-    return rows.groupBy(*CURVE, "year", "sector").agg(F.sum(F.col("value") * F.col("part")).alias("gain"))
+
+    def attribute(portfolio: int, _: int, days: np.ndarray, spans: list[Span]) -> list[tuple]:
+        years = days.astype("datetime64[D]").astype("datetime64[Y]").astype(int) + 1970
+        value, total = defaultdict(lambda: 1.0), defaultdict(float)
+        for span in spans:
+            growth = 1 + span.gains.sum(0)
+            after = growth.copy()
+            after[0] *= 1 - span.rate
+            after = value[span.strategy] * after.cumprod()
+            before = np.append(value[span.strategy], after[:-1])
+            value[span.strategy] = after[-1]
+            own, starts = np.unique(years[span.first : span.last], return_index=True)
+            gains = np.add.reduceat(span.gains * before, starts, axis=1)
+            for sector, row in zip(span.targets["sector"], gains, strict=True):
+                for year, gain in zip(own, row, strict=True):
+                    total[span.strategy, year, sector] += gain
+            if span.rate > 0:
+                total[span.strategy, own[0], COSTS] -= before[0] * growth[0] * span.rate
+        return [(portfolio, *cause, gain) for cause, gain in total.items()]
+
+    held = with_sector(held_targets(rebalances, current_weights, settings, benchmark), master)
+    return with_spans(held, returns_ffill, calendar, attribute, "portfolio_id long, strategy string, year int, sector string, gain double")

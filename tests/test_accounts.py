@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quantweave.operators.attribution import gain_attribution
 from quantweave.operators.desks import desk_view_scores, next_price
 from quantweave.operators.evaluation import counted_windows, rebalance_calendar
 from quantweave.operators.orders import rebalance_orders
@@ -107,3 +108,19 @@ def test_windows_count_their_trading_days(spark, data_dir):
     assert [(r.n_train_days, r.n_eval_days) for r in got[:2]] == [(2, 2), (3, 0)] and (got[-1].n_train_days, got[-1].n_eval_days) == (0, 0)
     found = accounts.rebalance_calendar(spark, str(data_dir / "sf0.001")).toPandas()
     assert found["n_eval_days"].min() > 50 and found["n_train_days"].min() > 700
+
+
+def test_targets_are_not_copied_to_every_day(spark):
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4, 5)]
+    calendar = spark.createDataFrame([(d, i) for i, d in enumerate(days, 1)], "date date, day_index int")
+    returns = spark.createDataFrame([("A", d, 0.1) for d in days[1:]] + [("B", days[3], -0.5)], "ticker string, date date, ret double")
+    targets = spark.createDataFrame([(1, "mv", days[0], "A", 1.0), (1, "mv", days[2], "B", 1.0)], "portfolio_id long, strategy string, rebalance_date date, ticker string, weight double")
+    current = spark.createDataFrame([(1, "A", 1.0)], "portfolio_id long, ticker string, weight double")
+    settings = spark.createDataFrame([(1, 0.01)], "portfolio_id long, slippage double")
+    master = spark.createDataFrame([("A", "Tech")], "ticker string, sector string")
+    got = gain_attribution(targets, current, settings, returns, calendar, master)
+    assert "explode(sequence" not in got._jdf.queryExecution().optimizedPlan().toString()
+    gains = {(r.strategy, r.sector): r.gain for r in got.collect()}
+    # A earns 10 % on two days, then all of it is sold for B, which loses half.
+    assert gains == pytest.approx({("mv", "Tech"): 0.21, ("mv", "Other"): -0.605, ("mv", "Trading Costs"): -0.0121,
+                                   ("original", "Tech"): 0.331, ("market", "Other"): 0.0})
