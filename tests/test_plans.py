@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quantweave.functions.columns import spread_groups
 from quantweave.io import Tables
 from quantweave.plans import catalog
 from quantweave.sources import quotes as Q
@@ -63,3 +65,10 @@ def test_a_hot_benchmark_is_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert rows["count"].sum() == 500 * 20 and len(rows) > 4 and rows["count"].max() < 5000
+
+
+def test_groups_stay_spread_after_a_window_over_the_same_keys(spark):
+    rows = spark.range(400).selectExpr("id % 40 AS k", "id").withColumn("n", F.count("*").over(Window.partitionBy("k")))
+    # One row for each task that works on groups.
+    tasks = spread_groups(rows, ["k"]).mapInPandas(lambda batches: (rows.head(1) for rows in batches), "k long, id long, n long")
+    assert tasks.count() > 8
