@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from quantweave.operators import forecast as Fc
+from quantweave.operators import indicators as I
 from quantweave.operators import models as M
 from quantweave.operators import trees
 from quantweave.operators.indicators import FEATURE_COLUMNS
@@ -112,3 +113,20 @@ def test_every_ticker_has_its_own_forecasts_and_features(spark, data_dir):
     board = forecasts.model_leaderboard(spark, folder).toPandas().sort_values(["ticker", "rank"])
     assert (board.groupby("ticker")["rank"].apply(list).map(lambda r: r == [1, 2, 3, 4])).all()
     assert (board.groupby("ticker")["mean_r2"].apply(lambda r: r.is_monotonic_decreasing)).all()
+
+
+def test_windows_cut_from_one_series_equal_fits_on_their_own_prices(spark):
+    """Made-up prices; the second ticker begins within the first window, the third is short."""
+    sizes = {"A": 700, "B": 450, "C": 30}
+    rows = [(t, dt.date(2021, 12, 1) - dt.timedelta(days=n - i), float(p)) for t, n in sizes.items() for i, p in enumerate(100 * np.exp(0.02 * RNG.normal(size=n).cumsum()))]
+    prices = spark.createDataFrame(rows, "ticker string, date date, price double")
+    spans = [(1, dt.date(2020, 3, 1), dt.date(2021, 6, 1)), (2, dt.date(2020, 9, 1), dt.date(2021, 12, 1))]
+    table = spark.createDataFrame(spans, "window_id int, first date, last date")
+    got = M.views_of_fits(M.window_fits(I.technical_features(prices), table).selectExpr("*", "0.1D AS prior"), ["window_id", "ticker"]).toPandas()
+    for window, first, last in spans:
+        own = I.technical_features(prices.where(f"date BETWEEN '{first}' AND '{last}'"))
+        prior = own.select("ticker").distinct().selectExpr("ticker", "0.1D AS prior")
+        want = M.linear_views(Fc.chronological_split(own), catalog.newest_complete(own), prior, ["ticker"]).toPandas()
+        mine = got[got["window_id"] == window].drop(columns="window_id")
+        pd.testing.assert_frame_equal(*(f.sort_values("ticker", ignore_index=True) for f in (mine, want)), rtol=1e-8)
+    assert {"model", "prior"} == set(got["source"])
