@@ -31,6 +31,14 @@ def test_returns_reach_a_portfolio_as_one_array_for_each_member_and_block(tables
     assert set(rows.portfolio_id) == {1, 2}
 
 
+def test_returns_are_not_copied_to_every_portfolio(tables):
+    r, members, _, _ = tables
+    packed = returns.packed_returns(r)[0].collect()
+    assert sorted((row.ticker, len(row.rets)) for row in packed) == [("A", 176), ("A", 512), ("A", 512), ("B", 175), ("B", 470), ("B", 512), ("C", 126), ("C", 512), ("C", 512)]
+    made = weights.weighted_portfolio_returns(members, r)
+    assert "CoGroup" in made._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_complete_cases_and_what_is_made_of_them(tables):
     r, members, complete, held = tables
     rows = returns.complete_case_returns(r, members).toPandas()
