@@ -26,8 +26,12 @@ def tables(spark):
 
 def test_returns_reach_a_portfolio_as_one_array_for_each_member_and_block(tables):
     r, members, complete, _ = tables
-    rows = returns.complete_case_blocks(r, members)[0].toPandas()
-    assert sorted(map(len, rows[rows.portfolio_id == 1].rets)) == [86] * 3 + [1024] * 3
+
+    def shapes(found) -> pd.DataFrame:
+        return pd.DataFrame([(row.portfolio_id, *rets.shape) for row, _, rets in found], columns=["portfolio_id", "members", "days"])
+
+    rows = returns.on_complete_days(r, members, shapes, "portfolio_id long, members int, days int")[0].toPandas()
+    assert sorted(zip(*(rows[rows.portfolio_id == 1][c] for c in ("members", "days")))) == [(3, 125), (3, 470), (3, 512)]
     assert set(rows.portfolio_id) == {1, 2}
 
 
@@ -35,8 +39,8 @@ def test_returns_are_not_copied_to_every_portfolio(tables):
     r, members, _, _ = tables
     packed = returns.packed_returns(r)[0].collect()
     assert sorted((row.ticker, len(row.rets)) for row in packed) == [("A", 176), ("A", 512), ("A", 512), ("B", 175), ("B", 470), ("B", 512), ("C", 126), ("C", 512), ("C", 512)]
-    made = weights.weighted_portfolio_returns(members, r)
-    assert "CoGroup" in made._jdf.queryExecution().optimizedPlan().toString()
+    for made in (weights.weighted_portfolio_returns(members, r), moments.covariance_matrix(r, members)):
+        assert "CoGroup" in made._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_complete_cases_and_what_is_made_of_them(tables):
