@@ -43,6 +43,12 @@ def test_returns_are_not_copied_to_every_portfolio(tables):
         assert "CoGroup" in made._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_incomplete_days_are_dropped_before_rows_are_made(tables):
+    r, members, _, _ = tables
+    plan = returns.complete_case_returns(r, members)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline(" in plan and "array_contains" not in plan
+
+
 def test_complete_cases_and_what_is_made_of_them(tables):
     r, members, complete, held = tables
     rows = returns.complete_case_returns(r, members).toPandas()
